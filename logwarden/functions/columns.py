@@ -17,8 +17,28 @@ _SECONDS_PER_DAY = 86_400
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``str.strip`` semantics)."""
-    return F.regexp_replace(col, f"^{P.WS}+|{P.WS}+$", "")
+    """Remove leading and trailing Unicode white space (``str.strip`` semantics).
+
+    The regex runs only on values that start or end with white space.
+    """
+    padded = F.substring(col, 1, 1).isin(P.WS_CHARS) | F.substring(col, -1, 1).isin(P.WS_CHARS)
+    return F.when(padded, F.regexp_replace(col, f"^{P.WS}+|{P.WS}+$", "")).otherwise(col)
+
+
+def split_ws(col: Column) -> Column:
+    """Split on runs of Unicode white space, dropping empty parts (``str.split()`` semantics).
+
+    White space is first mapped to plain spaces so the split needs no regex.
+    """
+    others = "".join(c for c in P.WS_CHARS if c != " ")
+    spaced = F.translate(col, others, " " * len(others))
+    return F.filter(F.split(spaced, " ", -1), lambda x: x != F.lit(""))
+
+
+def fold_case(col: Column) -> Column:
+    """Lower-case text in which a letter equals an ASCII letter exactly when it
+    matches it case-insensitively (the four non-ASCII folds are mapped first)."""
+    return F.lower(F.translate(col, P.ASCII_FOLDS_FROM, P.ASCII_FOLDS_TO))
 
 
 def round_half_up(col: Column, digits: int = 4) -> Column:
@@ -58,7 +78,9 @@ def iso_to_timestamp(text: Column) -> Column:
     fraction (kept to microseconds) and an optional ``Z`` or ``+hh:mm`` zone.
     Text without a zone is UTC.  Impossible dates such as February 30 give NULL.
     """
-    zoned = F.when(text.rlike(P.ISO_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(F.endswith(text, F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-"), text).otherwise(
+        F.concat(text, F.lit("Z"))
+    )
     return F.when(text.rlike(P.ISO_DATETIME), zoned.try_cast("timestamp"))
 
 

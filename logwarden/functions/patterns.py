@@ -16,6 +16,15 @@ WS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
+# The same characters as a list, for cheap membership tests.
+WS_CHARS = [
+    "\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1d", "\x1e", "\x1f", " ", "\x85", "\xa0", "\u1680",
+    *[chr(c) for c in range(0x2000, 0x200B)], "\u2028", "\u2029", "\u202f", "\u205f", "\u3000",
+]
+# Characters outside ASCII whose simple case folding is an ASCII letter, with
+# those letters (dotted capital I, dotless i, long s, Kelvin sign).
+ASCII_FOLDS_FROM = "\u0130\u0131\u017f\u212a"
+ASCII_FOLDS_TO = "iisk"
 # Anything but white space.
 NON_WS = "[^" + WS[1:]
 WORD = r"[\p{L}\p{N}_]"
@@ -54,6 +63,9 @@ IPV4_TOKEN_RE2 = f"(?:^|{NON_WORD})((?:{DIGIT}{{1,3}}\\.){{3}}{DIGIT}{{1,3}})(?:
 # The word after the leftmost for/user/by keyword (any case, no word boundary needed).
 USER_AFTER_KEYWORD = f"(?:for|user|by){WS}+({WORD}+)"
 
+# Text of exactly three white-space separated parts, optionally padded.
+THREE_PARTS = f"^{WS}*({NON_WS}+){WS}+({NON_WS}+){WS}+({NON_WS}+){WS}*$"
+
 # A full ISO-8601 date-time: date, 'T' or space, time, optional fraction and zone.
 ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"

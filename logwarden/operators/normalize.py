@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwarden import config
 from logwarden.functions import patterns as P
-from logwarden.functions.columns import iso_to_timestamp, null_if_empty, strip_ws
+from logwarden.functions.columns import fold_case, iso_to_timestamp, null_if_empty, split_ws
 from logwarden.sources.logs import EVENT_COLUMNS
 
 
@@ -29,14 +29,21 @@ def user_of(message: Column, pattern: str = P.USER_AFTER_KEYWORD) -> Column:
     return null_if_empty(F.regexp_extract(message, P.java_case_insensitive(pattern), 1))
 
 
-def tags_of(message: Column, tag_phrases=None) -> Column:
-    """Every tag whose phrases occur in the message, ignoring case, in table order."""
+def tags_of(message: Column, tag_phrases=None, folded: Column | None = None) -> Column:
+    """Every tag whose phrases occur in the message, ignoring case, in table order.
+
+    ``folded`` may pass the message already run through :func:`fold_case`.
+    """
     tag_phrases = tag_phrases or config.TAG_PHRASES
-    msg = F.coalesce(message, F.lit(""))
-    hits = [
-        F.when(msg.rlike(P.java_case_insensitive(P.phrase_alternation(phrases))), F.lit(tag))
-        for tag, phrases in tag_phrases
-    ]
+    if folded is None:
+        folded = fold_case(F.coalesce(message, F.lit("")))
+    hits = []
+    for tag, phrases in tag_phrases:
+        found = None
+        for phrase in phrases:
+            test = F.contains(folded, F.lit(phrase.lower()))
+            found = test if found is None else found | test
+        hits.append(F.when(found, F.lit(tag)))
     return F.array_compact(F.array(*hits))
 
 
@@ -50,7 +57,7 @@ def iso_timestamp_text(ts: Column, as_of=None) -> Column:
     digits); anything else is kept.
     """
     clock = config.as_of(as_of)
-    parts = F.split(strip_ws(ts), f"{P.WS}+")
+    parts = split_ws(ts)
     months = F.create_map(*[x for i, m in enumerate(config.MONTHS) for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
     month = F.coalesce(F.try_element_at(months, F.get(parts, 0)), F.lit("01"))
     day = F.get(parts, 1)
@@ -59,7 +66,7 @@ def iso_timestamp_text(ts: Column, as_of=None) -> Column:
     return (
         F.when(ts.isNull() | (ts == F.lit("")), F.lit(clock.iso_text))
         .when(F.contains(ts, F.lit("T")) | F.contains(ts, F.lit("-")), ts)
-        .when((F.length(strip_ws(ts)) > 0) & (F.size(parts) == 3), rewritten)
+        .when(F.size(parts) == 3, rewritten)
         .otherwise(ts)
     )
 
@@ -92,10 +99,14 @@ def normalize_logs(parsed: DataFrame, as_of=None, tag_phrases=None, user_pattern
     part of the parsed record (line id, arrival time) pass through first.
     """
     clock = config.as_of(as_of)
-    message = F.coalesce(F.col("message"), F.lit(""))
     parsed_cols = {"raw", "format", "timestamp", "hostname", "process", "pid", "message",
                    "facility", "severity", "severity_label", "parsed_at"}
     keep = [c for c in parsed.columns if c not in parsed_cols]
+    # The message and its case-folded form are computed once and shared by the extractors.
+    staged = parsed.withColumn("message", F.coalesce(F.col("message"), F.lit(""))).withColumn(
+        "_folded", fold_case(F.col("message"))
+    )
+    message = F.col("message")
     fields = {
         "timestamp": iso_timestamp_text(F.col("timestamp"), clock),
         "hostname": F.coalesce(F.col("hostname"), F.lit("unknown")),
@@ -109,9 +120,9 @@ def normalize_logs(parsed: DataFrame, as_of=None, tag_phrases=None, user_pattern
         "format": F.coalesce(F.col("format"), F.lit("UNKNOWN")),
         "raw": F.coalesce(F.col("raw"), F.lit("")),
         "parsed_at": F.coalesce(F.col("parsed_at"), F.lit(clock.iso_text)),
-        "tags": tags_of(message, tag_phrases),
+        "tags": tags_of(message, tag_phrases, folded=F.col("_folded")),
     }
-    return parsed.select(*keep, *[fields[c].alias(c) for c in EVENT_COLUMNS])
+    return staged.select(*keep, *[fields[c].alias(c) for c in EVENT_COLUMNS])
 
 
 def clean_logs(events: DataFrame) -> DataFrame:
@@ -121,8 +132,13 @@ def clean_logs(events: DataFrame) -> DataFrame:
     (UTC when it names no zone), else NULL; rows with a NULL timestamp or a
     NULL message are dropped, empty messages stay.
     """
-    return (
-        events.withColumn("timestamp", iso_to_timestamp(F.col("timestamp")))
-        .withColumn("severity", F.coalesce(F.col("severity"), F.lit(config.DEFAULT_SEVERITY)).cast("int"))
-        .filter(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
-    )
+    fixed = {
+        "timestamp": iso_to_timestamp(F.col("timestamp")),
+        "severity": F.coalesce(F.col("severity"), F.lit(config.DEFAULT_SEVERITY)).cast("int"),
+    }
+    row = F.struct(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns])
+    # Built through a one-element generator: the row filter then stays above
+    # the parsing projections instead of being pushed into them, which would
+    # evaluate (and compile) the whole parsing expression a second time.
+    staged = events.select(F.inline(F.array(row)))
+    return staged.filter(F.col("message").isNotNull() & F.col("timestamp").isNotNull())

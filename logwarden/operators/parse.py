@@ -134,21 +134,26 @@ _ALTERNATION = "^(?:" + "|".join(
     _named(pat[1:], {g: _SHORT[f] + key for f, g in groups.items()}) for key, (pat, groups) in _ALT_NAMES.items()
 ) + r")[\s\S]*$"
 _FIELD_ORDER = ["priority", *PARSED_FIELDS]
-_SEP = "\u0000"
 _SLOTS = [(key, f) for key in _ALT_NAMES for f in _FIELD_ORDER]
+# Separator of the extracted fields.  Lines holding it, or the escape
+# character, are first escaped: ESC becomes ESC+\u0003 and SEP becomes
+# ESC+\u0002.  All four characters are neither white space, word characters
+# nor digits, so the grammars split an escaped line exactly where they split
+# the original, and a field never ends inside an escape pair.
+_SEP = "\u0000"
+_ESC = "\u0001"
 _REPLACEMENT = _SEP + _SEP.join(
     "${" + _SHORT[f] + key + "}" if f in _ALT_NAMES[key][1] else "" for key, f in _SLOTS
 )
+_NAMES = ["RFC5424", "RFC3164", "AUTH_LOG"]
 
 
-def _fields_one_pass(value: Column) -> Column:
-    """All grammar fields from one regex evaluation, as an array of 18 slots (or NULL)."""
-    replaced = F.regexp_replace(value, _ALTERNATION, _REPLACEMENT)
-    return F.when(F.startswith(replaced, F.lit(_SEP)), F.split(F.substring(replaced, 2, 1 << 30), _SEP, -1))
+def _escape(value: Column) -> Column:
+    return F.replace(F.replace(value, F.lit(_ESC), F.lit(_ESC + "\u0003")), F.lit(_SEP), F.lit(_ESC + "\u0002"))
 
 
-def _slot(fields: Column, key: str, field: str) -> Column:
-    return F.get(fields, _SLOTS.index((key, field)))
+def _unescape(value: Column) -> Column:
+    return F.replace(F.replace(value, F.lit(_ESC + "\u0002"), F.lit(_SEP)), F.lit(_ESC + "\u0003"), F.lit(_ESC))
 
 
 def parse_logs(lines: DataFrame, as_of=None, value_col: str = "value") -> DataFrame:
@@ -158,58 +163,41 @@ def parse_logs(lines: DataFrame, as_of=None, value_col: str = "value") -> DataFr
     severity label ``UNKNOWN`` with NULL fields.  ``raw`` is the line and
     ``parsed_at`` the run's ``as_of`` clock as naive ISO text.  Columns other
     than ``value_col`` pass through.
+
+    One regex evaluation per line: the three grammars form one alternation
+    (tried in precedence order) whose named groups are written into a
+    separator-joined string and split.
     """
     clock = config.as_of(as_of)
     value = F.col(value_col)
     keep = [c for c in lines.columns if c != value_col]
-    # Lines holding the separator take the exact per-grammar path.
-    staged = lines.select(
-        *keep,
-        value.alias("raw"),
-        F.when(~F.contains(value, F.lit(_SEP)), _fields_one_pass(value)).alias("_f"),
-    )
+    needs_escape = F.contains(value, F.lit(_SEP)) | F.contains(value, F.lit(_ESC))
+    source = F.when(needs_escape, _escape(value)).otherwise(value)
+    replaced = F.regexp_replace(source, _ALTERNATION, _REPLACEMENT)
+    fields = F.when(F.startswith(replaced, F.lit(_SEP)), F.split(F.substring(replaced, 2, 1 << 30), _SEP, -1))
+    staged = lines.select(*keep, value.alias("raw"), needs_escape.alias("_esc"), fields.alias("_f"))
+
     f = F.col("_f")
-    raw = F.col("raw")
-    fast = {
-        "a": F.length(_slot(f, "a", "priority")) > 0,
-        "b": F.length(_slot(f, "b", "priority")) > 0,
-        "c": F.length(_slot(f, "c", "timestamp")) > 0,
-    }
-    slow = {"a": raw.rlike(P.RFC5424), "b": raw.rlike(P.RFC3164), "c": raw.rlike(P.AUTH_LOG)}
-    slow_cols = {k: _grammar_columns(raw, pat, groups) for k, (pat, groups) in _ALT_NAMES.items()}
-    names = {"a": "RFC5424", "b": "RFC3164", "c": "AUTH_LOG"}
-
-    def chain(pick) -> Column:
-        expr = None
-        for k in ("a", "b", "c"):
-            cond_fast = f.isNotNull() & fast[k]
-            expr = F.when(cond_fast, pick("fast", k)) if expr is None else expr.when(cond_fast, pick("fast", k))
-        for k in ("a", "b", "c"):
-            expr = expr.when(f.isNull() & slow[k], pick("slow", k))
-        return expr
-
-    def fmt_pick(kind, k):
-        return F.lit(names[k])
-
-    def field_pick(field):
-        def pick(kind, k):
-            if field not in _ALT_NAMES[k][1]:
-                return F.lit(None).cast("string")
-            if kind == "fast":
-                col = _slot(f, k, field)
-                return null_if_empty(col) if field == "pid" else col
-            return slow_cols[k][field]
-
-        return pick
-
-    fmt = F.coalesce(chain(fmt_pick), F.lit("UNKNOWN"))
-    priority = try_bigint(chain(field_pick("priority")))
-    parsed = staged.select(
+    width = len(_FIELD_ORDER)
+    alt = (
+        F.when(F.length(F.get(f, 0)) > 0, F.lit(0))
+        .when(F.length(F.get(f, width)) > 0, F.lit(1))
+        .when(F.length(F.get(f, 2 * width + 1)) > 0, F.lit(2))
+    )
+    with_alt = staged.select(*keep, "raw", "_esc", "_f", alt.alias("_alt"))
+
+    def field(name: str) -> Column:
+        got = F.get(f, F.col("_alt") * width + _FIELD_ORDER.index(name))
+        got = F.when(F.col("_esc"), _unescape(got)).otherwise(got)
+        return null_if_empty(got) if name in ("priority", "pid") else got
+
+    fmt = F.coalesce(F.get(F.array(*[F.lit(n) for n in _NAMES]), F.col("_alt")), F.lit("UNKNOWN"))
+    parsed = with_alt.select(
         *keep,
         "raw",
         fmt.alias("format"),
-        *[chain(field_pick(n)).alias(n) for n in PARSED_FIELDS],
-        priority.alias("_priority"),
+        *[field(n).alias(n) for n in PARSED_FIELDS],
+        try_bigint(field("priority")).alias("_priority"),
     )
     parts = priority_parts(F.col("_priority"))
     is_auth = F.col("format") == F.lit("AUTH_LOG")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", app: str = "logwarden", shuffle_partitions: int = 8) -> SparkSession:
@@ -23,6 +23,7 @@ def local_session(cores: int | str = "*", app: str = "logwarden", shuffle_partit
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
@@ -53,3 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage of a table that later stages read several times, so its
+    upstream work runs once, while the Parquet read keeps column pruning and
+    filter pushdown for every later reader.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -50,6 +50,19 @@ def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias("line_id"), "value")
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    CPU-heavy parsing of a small, unsplittable file would otherwise run in
+    one task; a large input already arrives in many splits and is left as is.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def log_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """The collected-lines table (``line_id, received_at, collector, source, value``)."""
     return spark.read.parquet(path)
