@@ -120,44 +120,66 @@ def daily_alert_trend(alerts: DataFrame) -> DataFrame:
     )
 
 
-def alert_statistics(alerts: DataFrame, k: int = config.TOP_K) -> DataFrame:
+def alert_statistics(alerts: DataFrame, k: int = config.TOP_K, feed_limit: int = 0, id_col: str = "line_id") -> DataFrame:
     """Dashboard statistics in one row: counts by risk, top addresses, top users, MITRE coverage.
 
     The parts are small aggregates stacked into one tall table and folded by
     a single global aggregate, so there is no join; empty input gives zeros
-    and empty arrays.
+    and empty arrays.  With ``feed_limit > 0`` an ``alerts`` column also holds
+    the newest ``feed_limit`` alert records, newest first.
     """
-    risk = alerts.groupBy("risk_level").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("risk").alias("kind"), F.col("risk_level").alias("key"), "n", F.lit(None).cast("int").alias("rank")
-    )
-    ips = top_alert_ips(alerts, k).select(F.lit("ip").alias("kind"), F.col("ip").alias("key"), F.col("alerts").alias("n"), "rank")
-    users = top_alert_users(alerts, k).select(
-        F.lit("user").alias("kind"), F.col("user").alias("key"), F.col("alerts").alias("n"), "rank"
-    )
-    mitre = mitre_coverage(alerts).select(
-        F.lit("mitre").alias("kind"), F.col("mitre").alias("key"), F.col("occurrences").alias("n"), F.lit(None).cast("int").alias("rank")
-    )
+    item_type = T.StructType(alerts.schema.fields)
+
+    def part(df: DataFrame, kind: str, key: str, n: str, rank) -> DataFrame:
+        return df.select(
+            F.lit(kind).alias("kind"),
+            F.col(key).cast("string").alias("key"),
+            F.col(n).cast("long").alias("n"),
+            rank.cast("long").alias("rank"),
+            F.lit(None).cast(item_type).alias("item"),
+        )
+
+    risk = part(alerts.groupBy("risk_level").agg(F.count(F.lit(1)).alias("n")), "risk", "risk_level", "n", F.lit(None))
+    ips = part(top_alert_ips(alerts, k), "ip", "ip", "alerts", F.col("rank"))
+    users = part(top_alert_users(alerts, k), "user", "user", "alerts", F.col("rank"))
+    mitre = part(mitre_coverage(alerts), "mitre", "mitre", "occurrences", -F.col("occurrences"))
     tall = risk.unionByName(ips).unionByName(users).unionByName(mitre)
+    if feed_limit > 0:
+        newest = alerts.orderBy(*_newest_first(id_col)).limit(feed_limit)
+        feed = newest.select(
+            F.lit("feed").alias("kind"),
+            F.lit(None).cast("string").alias("key"),
+            F.lit(None).cast("long").alias("n"),
+            F.lit(None).cast("long").alias("rank"),
+            F.struct(*[F.col(c) for c in alerts.columns]).alias("item"),
+        )
+        tall = tall.unionByName(feed)
 
     def risk_sum(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when((F.col("kind") == "risk") & cond, F.col("n"))), F.lit(0)).cast("long")
 
     def ranked(kind: str, name: str) -> Column:
-        items = F.collect_list(F.when(F.col("kind") == kind, F.struct(F.col("rank").alias("o"), F.col("key").alias(name), F.col("n").alias("count"))))
+        items = F.collect_list(
+            F.when(F.col("kind") == kind, F.struct(F.col("rank").alias("o"), F.col("key").alias(name), F.col("n").alias("count")))
+        )
         return F.transform(F.array_sort(items), lambda x: F.struct(x[name].alias(name), x["count"].alias("count")))
 
-    mitre_items = F.collect_list(
-        F.when(F.col("kind") == "mitre", F.struct((-F.col("n")).alias("o"), F.col("key").alias("mitre"), F.col("n").alias("count")))
-    )
-    return tall.agg(
+    out = [
         risk_sum(F.lit(True)).alias("total"),
         *[risk_sum(F.col("key") == F.lit(r)).alias(r.lower()) for r in RISK_NAMES],
         ranked("ip", "ip").alias("top_ips"),
         ranked("user", "user").alias("top_users"),
-        F.transform(F.array_sort(mitre_items), lambda x: F.struct(x["mitre"].alias("mitre"), x["count"].alias("count"))).alias(
-            "mitre_coverage"
-        ),
-    )
+        ranked("mitre", "mitre").alias("mitre_coverage"),
+    ]
+    if feed_limit > 0:
+        entries = F.collect_list(
+            F.when(
+                F.col("kind") == "feed",
+                F.struct(F.col("item.timestamp").alias("t"), F.col(f"item.{id_col}").alias("i"), F.col("item").alias("a")),
+            )
+        )
+        out.append(F.transform(F.reverse(F.array_sort(entries)), lambda x: x["a"]).alias("alerts"))
+    return tall.agg(*out)
 
 
 def spraying_sources(hits: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logwarden import config
 from logwarden.functions import patterns as P
+from logwarden.functions.frames import fenced
 from logwarden.functions.columns import fold_case, iso_to_timestamp, null_if_empty, split_ws
 from logwarden.sources.logs import EVENT_COLUMNS
 
@@ -136,9 +137,5 @@ def clean_logs(events: DataFrame) -> DataFrame:
         "timestamp": iso_to_timestamp(F.col("timestamp")),
         "severity": F.coalesce(F.col("severity"), F.lit(config.DEFAULT_SEVERITY)).cast("int"),
     }
-    row = F.struct(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns])
-    # Built through a one-element generator: the row filter then stays above
-    # the parsing projections instead of being pushed into them, which would
-    # evaluate (and compile) the whole parsing expression a second time.
-    staged = events.select(F.inline(F.array(row)))
+    staged = fenced(events.select(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns]))
     return staged.filter(F.col("message").isNotNull() & F.col("timestamp").isNotNull())

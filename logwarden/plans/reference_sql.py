@@ -1,0 +1,9 @@
+"""DuckDB statements of the named reports, built from the SQL files beside this module."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statements() -> dict[str, str]:
+    return {}
