@@ -19,7 +19,7 @@ def value_entropy(df: DataFrame, value_col: str, group_cols: list[str] | None =
 
     NULL is a value like any other.  Output: the group columns, ``events``
     (rows) and ``entropy`` rounded half-up to ``digits`` decimals; a group
-    with one distinct value has 0.0.
+    with one distinct value has 0.0, and so does an empty input without groups.
     """
     group_cols = group_cols or []
     counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
@@ -28,8 +28,12 @@ def value_entropy(df: DataFrame, value_col: str, group_cols: list[str] | None =
         F.sum("_c").alias("events"), F.sum(c * F.log2(c)).alias("_s")
     )
     n = F.col("events").cast("double")
-    entropy = F.greatest(F.log2(n) - F.col("_s") / n, F.lit(0.0))
-    return folded.select(*group_cols, F.col("events").cast("long").alias("events"), (round_half_up(entropy, digits) + F.lit(0.0)).alias("entropy"))
+    entropy = F.coalesce(F.greatest(F.log2(n) - F.col("_s") / n, F.lit(0.0)), F.lit(0.0))
+    return folded.select(
+        *group_cols,
+        F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
+        (round_half_up(entropy, digits) + F.lit(0.0)).alias("entropy"),
+    )
 
 
 def value_rarity(df: DataFrame, value_col: str, digits: int = 4) -> DataFrame:
