@@ -254,3 +254,14 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_model(featured, M.load_model(spark, model_dir)).select(
         "line_id", "anomaly_score", "is_anomaly", "sigma_score", "ml_score", "final_score", "risk_level", "alert"
     )
+
+
+# Report ---------------------------------------------------------------------------
+
+
+def alert_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard report: statistics and the newest 1,000 alerts as one JSON document, read back."""
+    out = new_output_dir(spark, "report")
+    alerts = materialize(A.build_alerts(PL.analyzed_events(_featured(spark, folder), AS_OF)), "alerts")
+    SK.export_report(alerts, out, AS_OF)
+    return spark.read.schema(SK.report(alerts, AS_OF).schema).json(out)
