@@ -229,6 +229,15 @@ class AnomalyModel:
     def raw(self, features: Column) -> Column:
         return raw_score_column(self.forest, standardized(features, self.means, self.scales))
 
+    training_raw: DataFrame | None = None
+
+    def training_scores(self) -> DataFrame:
+        """Scores of the training rows from the pass that set the offset."""
+        diff = F.col("_raw") - F.lit(self.params["offset"])
+        return self.training_raw.select(
+            "*", round_half_up(diff).alias("anomaly_score"), (diff < F.lit(0.0)).alias("is_anomaly")
+        ).drop("_raw")
+
     def score(self, df: DataFrame, features_col: str = "features") -> DataFrame:
         """Add ``anomaly_score`` (raw minus offset, rounded half-up) and ``is_anomaly``."""
         diff = self.raw(F.col(features_col)) - F.lit(self.params["offset"])
@@ -247,8 +256,14 @@ def fit_isolation_forest(
     contamination: float = config.FOREST_CONTAMINATION,
     seed: int = config.FOREST_SEED,
     exact_offset: bool = True,
+    materialize_scores: bool = True,
 ) -> AnomalyModel:
-    """Fit the scaler and the forest on ``df`` and set the offset from all its rows."""
+    """Fit the scaler and the forest on ``df`` and set the offset from all its rows.
+
+    The training rows' raw scores are kept (stored under the shared folder
+    unless ``materialize_scores`` is false) so :meth:`AnomalyModel.training_scores`
+    needs no second scoring pass.
+    """
     scaler = fit_scaler(df, features_col)
     means, scales = scaler_arrays(scaler)
     x = standardized(F.col(features_col), means, scales)
@@ -261,21 +276,36 @@ def fit_isolation_forest(
         .orderBy("_h", "_id")
         .limit(min(n, trees * psi))
     )
-    per_tree = pool.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"), "_id", "_x")
-    pick = Window.partitionBy("tree_id").orderBy("_th", "_id")
-    samples = (
-        per_tree.withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_id")))
-        .withColumn("_r", F.row_number().over(pick))
-        .filter(F.col("_r") <= psi)
-        .select("tree_id", "_id", "_x")
-    )
+    if n >= trees * psi:
+        # Enough rows: tree t takes the t-th block of psi rows of the hash-ordered
+        # pool, a uniform sample without replacement, with no per-tree copies.
+        # The window below sees the bounded pool only (trees * psi rows).
+        rank = F.row_number().over(Window.orderBy("_h", "_id")) - 1
+        samples = pool.select((rank / F.lit(psi)).cast("int").alias("tree_id"), "_id", "_x")
+    else:
+        # Fewer rows than trees * psi: every tree takes the psi rows of smallest
+        # per-tree hash among all of them (at most trees * n copies of a small input).
+        per_tree = pool.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"), "_id", "_x")
+        pick = Window.partitionBy("tree_id").orderBy("_th", "_id")
+        samples = (
+            per_tree.withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_id")))
+            .withColumn("_r", F.row_number().over(pick))
+            .filter(F.col("_r") <= psi)
+            .select("tree_id", "_id", "_x")
+        )
     nodes = samples.groupBy("tree_id").applyInPandas(_tree_grower(seed, psi, "_id", "_x"), NODE_SCHEMA).toPandas()
     forest = Forest.from_nodes(nodes, psi)
     raw = raw_score_column(forest, x)
+    # One scoring pass over the training rows serves the offset and their scores.
+    scored = df.select(F.col(id_col), raw.alias("_raw"))
+    if materialize_scores:
+        from logwarden.session import materialize
+
+        scored = materialize(scored, "raw-scores")
     q = F.percentile(F.col("_raw"), F.lit(contamination)) if exact_offset else F.percentile_approx(
         F.col("_raw"), contamination, 100000
     )
-    offset = float(df.select(raw.alias("_raw")).agg(q.alias("q")).first()["q"])
+    offset = float(scored.agg(q.alias("q")).first()["q"])
     params = {
         "trees": trees,
         "sample": psi,
@@ -284,7 +314,9 @@ def fit_isolation_forest(
         "offset": offset,
         "training_rows": n,
     }
-    return AnomalyModel(means, scales, forest, nodes, params)
+    model = AnomalyModel(means, scales, forest, nodes, params)
+    model.training_raw = scored
+    return model
 
 
 # Model tables ---------------------------------------------------------------------

@@ -24,7 +24,7 @@ from logwarden.operators import quality as QL
 from logwarden.operators import rules as R
 from logwarden.operators import scoring as S
 from logwarden.plans import pipeline as PL
-from logwarden.plans.queries import AS_OF, EVENT_OUT, _events, _featured, _history, _lines, _normalized, _table
+from logwarden.plans.queries import AS_OF, EVENT_OUT, _cleaned, _events, _featured, _history, _lines, _normalized, _table
 from logwarden.session import materialize, new_output_dir
 from logwarden.sources import logs as SRC
 from logwarden.sources import sinks as SK
@@ -117,7 +117,8 @@ def feature_etl(spark: SparkSession, folder: str) -> DataFrame:
 def write_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Per-address profiles written as an unpartitioned Parquet dataset (twice: the rerun replaces)."""
     out = new_output_dir(spark, "ip-profiles")
-    profiles = materialize(FE.ip_profiles(FE.event_features(N.clean_logs(_normalized(spark, folder)))), "profiles")
+    cols = ["ip", "user", "hostname", "severity", "timestamp", "tags"]
+    profiles = materialize(FE.ip_profiles(FE.event_features(_cleaned(spark, folder, cols))), "profiles")
     SK.write_parquet(profiles, out)
     SK.write_parquet(profiles, out)
     return spark.read.parquet(out)
@@ -140,7 +141,8 @@ def run_detection(lines: DataFrame, store: str, as_of=None) -> None:
     Window features are computed over all cleaned events before any filter.
     """
     clock = config.as_of(as_of)
-    events = materialize(PL.clean_events(lines, clock), "events")
+    cols = ["line_id", "ip", "user", "severity", "timestamp", "tags", "message"]
+    events = materialize(N.clean_logs(PL.normalized_lines(lines, clock).select(*cols)), "events")
     alerts = A.build_alerts(PL.analyzed_events(PL.featured_events(events), clock))
     SK.write_alerts(alerts, store)
 
@@ -167,7 +169,8 @@ def run_history_update(prior: DataFrame, events: DataFrame, out: str) -> DataFra
 
 def update_ip_history(spark: SparkSession, folder: str) -> DataFrame:
     """History table after merging the whole batch, stored as a new version."""
-    return run_history_update(_history(spark, folder), _events(spark, folder), new_output_dir(spark, "ip-history"))
+    events = _events(spark, folder, ["line_id", "ip", "timestamp", "tags"])
+    return run_history_update(_history(spark, folder), events, new_output_dir(spark, "ip-history"))
 
 
 def run_daily_rollforward(prior: DataFrame, events: DataFrame, root: str) -> DataFrame:
@@ -188,7 +191,8 @@ def run_daily_rollforward(prior: DataFrame, events: DataFrame, root: str) -> Dat
 
 def daily_history_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     """History rolled forward day by day; equals merging all events at once."""
-    return run_daily_rollforward(_history(spark, folder), _events(spark, folder), new_output_dir(spark, "ip-history-daily"))
+    events = _events(spark, folder, ["line_id", "ip", "timestamp", "tags"])
+    return run_daily_rollforward(_history(spark, folder), events, new_output_dir(spark, "ip-history-daily"))
 
 
 # Anomaly model -------------------------------------------------------------------
@@ -224,9 +228,8 @@ def train_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Every event scored by a forest trained on all events."""
-    features = _training_features(spark, folder)
-    model = M.fit_isolation_forest(features)
-    return model.score(features).select("line_id", "anomaly_score", "is_anomaly")
+    model = M.fit_isolation_forest(_training_features(spark, folder))
+    return model.training_scores().select("line_id", "anomaly_score", "is_anomaly")
 
 
 def model_tables(spark: SparkSession, folder: str) -> DataFrame:

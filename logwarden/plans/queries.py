@@ -52,13 +52,27 @@ def _normalized(spark: SparkSession, folder: str) -> DataFrame:
     return N.normalize_logs(_parsed(spark, folder), AS_OF)
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
+# Event columns the window reports read, and the detection reports on top of them.
+WINDOW_COLS = ["line_id", "ip", "user", "severity", "timestamp"]
+DETECT_COLS = [*WINDOW_COLS, "tags", "message"]
+
+
+def _cleaned(spark: SparkSession, folder: str, cols: list[str] | None = None) -> DataFrame:
+    """Cleaned events; with ``cols``, only those columns are normalised at all."""
+    normalized = _normalized(spark, folder)
+    if cols:
+        normalized = normalized.select(*dict.fromkeys([*cols, "timestamp", "message", "severity"]))
+    cleaned = N.clean_logs(normalized)
+    return cleaned.select(*cols) if cols else cleaned
+
+
+def _events(spark: SparkSession, folder: str, cols: list[str] | None = None) -> DataFrame:
     """Cleaned events, computed once and stored, for reports that read them several times."""
-    return materialize(N.clean_logs(_normalized(spark, folder)), "events")
+    return materialize(_cleaned(spark, folder, cols), "events")
 
 
 def _featured(spark: SparkSession, folder: str, pool_null_ip: bool = True) -> DataFrame:
-    return PL.featured_events(_events(spark, folder), pool_null_ip=pool_null_ip)
+    return PL.featured_events(_events(spark, folder, DETECT_COLS), pool_null_ip=pool_null_ip)
 
 
 def _analyzed(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,41 +171,42 @@ def clean_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Events of the same address in the trailing five minutes."""
-    return W.window_attempts(_events(spark, folder)).select("line_id", "ip", "timestamp", "attempts_5min")
+    return W.window_attempts(_events(spark, folder, WINDOW_COLS)).select("line_id", "ip", "timestamp", "attempts_5min")
 
 
 def window_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users of the same address in the trailing five minutes."""
-    return W.window_distinct_users(_events(spark, folder)).select("line_id", "ip", "timestamp", "distinct_users_5min")
+    return W.window_distinct_users(_events(spark, folder, WINDOW_COLS)).select("line_id", "ip", "timestamp", "distinct_users_5min")
 
 
 def window_avg_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Mean severity of the same address in the trailing five minutes."""
-    return W.window_avg_severity(_events(spark, folder)).select("line_id", "ip", "timestamp", "avg_severity_5min")
+    return W.window_avg_severity(_events(spark, folder, WINDOW_COLS)).select("line_id", "ip", "timestamp", "avg_severity_5min")
 
 
 def window_features_unpooled(spark: SparkSession, folder: str) -> DataFrame:
     """Window features where events without an address get NULL features."""
-    return W.window_features(_events(spark, folder), pool_null_ip=False).select(
+    return W.window_features(_events(spark, folder, WINDOW_COLS), pool_null_ip=False).select(
         "line_id", "ip", "attempts_5min", "distinct_users_5min", "avg_severity_5min"
     )
 
 
 def approx_window_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of the distinct users per address in the trailing five minutes."""
-    return W.approx_window_distinct_users(_events(spark, folder)).select("line_id", "ip", "distinct_users_5min_approx")
+    return W.approx_window_distinct_users(_events(spark, folder, WINDOW_COLS)).select("line_id", "ip", "distinct_users_5min_approx")
 
 
 def event_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-event brute-force, privilege, night and address flags and hour of day."""
-    return FE.event_features(N.clean_logs(_normalized(spark, folder))).select(
+    return FE.event_features(_cleaned(spark, folder, ["line_id", "ip", "timestamp", "tags"])).select(
         "line_id", "brute_force_flag", "privilege_flag", "hour_of_day", "is_night", "has_ip"
     )
 
 
 def ip_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-address profile of the events."""
-    return FE.ip_profiles(FE.event_features(N.clean_logs(_normalized(spark, folder))))
+    cols = ["ip", "user", "hostname", "severity", "timestamp", "tags"]
+    return FE.ip_profiles(FE.event_features(_cleaned(spark, folder, cols)))
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +263,7 @@ def night_logins_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged events per host and tag."""
-    return A.tag_counts_by_host(N.clean_logs(_normalized(spark, folder)))
+    return A.tag_counts_by_host(_cleaned(spark, folder, ["hostname", "tags"]))
 
 
 def fuse_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,42 +343,42 @@ def alert_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_brute_force_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime brute-force counters after this batch."""
-    return H.update_brute_force_counts(_history(spark, folder), N.clean_logs(_normalized(spark, folder)))
+    return H.update_brute_force_counts(_history(spark, folder), _cleaned(spark, folder, ["ip", "tags"]))
 
 
 def lookup_brute_force_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored brute-force counter of every address seen in the batch."""
-    return H.lookup_brute_force_counts(_history(spark, folder), N.clean_logs(_normalized(spark, folder)))
+    return H.lookup_brute_force_counts(_history(spark, folder), _cleaned(spark, folder, ["ip"]))
 
 
 def recent_event_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each address's last 100 event times after this batch."""
-    return H.recent_event_times(_history(spark, folder), N.clean_logs(_normalized(spark, folder)))
+    return H.recent_event_times(_history(spark, folder), _cleaned(spark, folder, ["line_id", "ip", "timestamp"]))
 
 
 def event_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Count, first and last retained event time per address."""
-    events = _events(spark, folder)
+    events = _events(spark, folder, ["line_id", "ip", "timestamp"])
     return H.event_frequency(H.recent_event_times(_history(spark, folder), events), events)
 
 
 def enrich_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """Counter and retained-list length of each event's address just before it."""
-    return H.enrich_with_history(_history(spark, folder), _events(spark, folder)).select(
+    return H.enrich_with_history(_history(spark, folder), _cleaned(spark, folder, ["line_id", "ip", "timestamp", "tags"])).select(
         "line_id", "ip", "brute_force_store_count", "total_events_seen"
     )
 
 
 def value_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Entropy of message values per address."""
-    return ST.value_entropy(N.clean_logs(_normalized(spark, folder)), "message", ["ip"])
+    return ST.value_entropy(_cleaned(spark, folder, ["ip", "message"]), "message", ["ip"])
 
 
 def process_entropy_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Entropy of process names per host."""
-    return ST.value_entropy(N.clean_logs(_normalized(spark, folder)), "process", ["hostname"])
+    return ST.value_entropy(_cleaned(spark, folder, ["hostname", "process"]), "process", ["hostname"])
 
 
 def value_rarity(spark: SparkSession, folder: str) -> DataFrame:
     """Rarity of each user value among all events."""
-    return ST.value_rarity(_events(spark, folder), "user")
+    return ST.value_rarity(_events(spark, folder, ["user"]), "user")

@@ -73,3 +73,11 @@ def test_scaler_uses_population_deviation(spark):
     rows = sorted(M.fit_scaler(df).collect(), key=lambda r: r["feature_index"])
     assert (rows[0]["mean"], rows[0]["scale"]) == (2.0, 1.0)
     assert rows[1]["scale"] == 1.0 and rows[1]["feature"] == "attempts_5min"
+
+
+def test_training_scores_equal_rescoring(spark):
+    df = training_rows(spark, n=500, outliers=5)
+    model = M.fit_isolation_forest(df, trees=15)
+    kept = {r["line_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in model.training_scores().collect()}
+    fresh = {r["line_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in model.score(df).collect()}
+    assert kept == fresh
