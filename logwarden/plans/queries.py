@@ -364,7 +364,7 @@ def event_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """Counter and retained-list length of each event's address just before it."""
-    return H.enrich_with_history(_history(spark, folder), _cleaned(spark, folder, ["line_id", "ip", "timestamp", "tags"])).select(
+    return H.enrich_with_history(_history(spark, folder), _events(spark, folder, ["line_id", "ip", "timestamp", "tags"])).select(
         "line_id", "ip", "brute_force_store_count", "total_events_seen"
     )
 
