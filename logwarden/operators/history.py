@@ -189,9 +189,12 @@ def enrich_with_history(
         F.coalesce(F.col("brute_force_count"), F.lit(0)).alias("_pb"),
         F.coalesce(F.size(F.col("event_times")), F.lit(0)).alias("_pn"),
     )
+    # The stored values join the small per-(ip, bucket) table, never the events
+    # themselves, so the only per-event join is on (ip, bucket) and a hot
+    # address spreads over its buckets.
+    offsets = offsets.join(stored, F.col("_oip") == F.col("_pip"), "left")
     with_off = ranked.join(offsets, (F.col("ip") == F.col("_oip")) & (F.col("_bk") == F.col("_obk")), "left")
-    with_prior = with_off.join(stored, F.col("ip") == F.col("_pip"), "left")
-    enriched = with_prior.withColumns(
+    enriched = with_off.withColumns(
         {
             "brute_force_store_count": (
                 F.coalesce(F.col("_pb"), F.lit(0)) + F.col("_off_b") + F.col("_kb")
