@@ -65,21 +65,15 @@ def second_features(
         )
     else:
         by_user = Window.partitionBy("ip", "user").orderBy("_sec")
-        runs = users.select(
-            "ip",
-            "_sec",
-            F.lag("_sec").over(by_user).alias("_prev"),
-            F.lead("_sec").over(by_user).alias("_next"),
-        )
-        starts = runs.filter(F.col("_prev").isNull() | (F.col("_sec") - F.col("_prev") > span)).select(
-            "ip", "_sec", F.lit(1).alias("d")
-        )
-        ends = runs.filter(F.col("_next").isNull() | (F.col("_next") - F.col("_sec") > span)).select(
-            "ip", (F.col("_sec") + span).alias("_sec"), F.lit(-1).alias("d")
-        )
-        rows = ev.select("ip", "_sec", F.lit(1).alias("n"), "severity", F.lit(0).alias("d")).unionByName(
-            starts.unionByName(ends).select("ip", "_sec", F.lit(0).alias("n"), F.lit(0).cast("long").alias("severity"), "d")
+        # One pass over each user's seconds finds both ends of every merged run.
+        runs = users.select("ip", "_sec", F.lag("_sec").over(by_user).alias("_p"), F.lead("_sec").over(by_user).alias("_q"))
+        prev, nxt = F.col("_p"), F.col("_q")
+        start_delta = F.when(prev.isNull() | (F.col("_sec") - prev > span), F.struct(F.col("_sec").alias("s"), F.lit(1).alias("d")))
+        end_delta = F.when(nxt.isNull() | (nxt - F.col("_sec") > span), F.struct((F.col("_sec") + span).alias("s"), F.lit(-1).alias("d")))
+        deltas = runs.select("ip", F.explode(F.array_compact(F.array(start_delta, end_delta))).alias("_e")).select(
+            "ip", F.col("_e.s").alias("_sec"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("severity"), F.col("_e.d").alias("d")
         )
+        rows = ev.select("ip", "_sec", F.lit(1).alias("n"), "severity", F.lit(0).alias("d")).unionByName(deltas)
         grid = rows.groupBy("ip", "_sec").agg(
             F.sum("n").alias("n"), F.sum("severity").alias("sev"), F.sum("d").alias("d")
         )
@@ -96,13 +90,15 @@ def second_features(
     if approx_users:
         cols.append(F.hll_union_agg("sk", True).over(frame).alias("_sk"))
     else:
-        prefix = Window.partitionBy("ip", "_b").orderBy("_sec").rangeBetween(Window.unboundedPreceding, 0)
-        cols.append(F.sum(F.when(own, F.col("d")).otherwise(F.lit(0))).over(prefix).alias("_d_in_bucket"))
-    framed = placed.select("ip", "_sec", "_b", "_own", "n", *cols).filter(own & (F.col("n") > 0))
+        ordered = Window.partitionBy("ip", "_b").orderBy("_sec")
+        own_d = F.when(own, F.col("d")).otherwise(F.lit(0))
+        cols.append(F.sum(own_d).over(ordered.rangeBetween(Window.unboundedPreceding, 0)).alias("_d_in_bucket"))
+        cols.append(F.sum(own_d).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_bt"))
+    windowed = placed.select("ip", "_sec", "_b", "_own", "n", *cols).filter(own)
 
     avg = (F.col("_sev_sum") / F.col("attempts_5min")).cast("double").alias("avg_severity_5min")
     if approx_users:
-        return framed.select(
+        return windowed.filter(F.col("n") > 0).select(
             "ip",
             "_sec",
             F.col("attempts_5min").cast("long").alias("attempts_5min"),
@@ -110,12 +106,14 @@ def second_features(
             avg,
         )
 
-    totals = grid.groupBy("ip", bucket.alias("_b")).agg(F.sum("d").alias("_bt"))
+    # Every bucket of an address, with or without events, carries its delta
+    # total; earlier buckets' totals shift the in-bucket prefix sums.
+    totals = windowed.groupBy("ip", "_b").agg(F.first("_bt").alias("_bt"))
     before = Window.partitionBy("ip").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("ip").alias("_oip"), F.col("_b").alias("_ob"), F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off")
     )
-    joined = framed.join(
+    joined = windowed.filter(F.col("n") > 0).join(
         offsets, F.col("ip").eqNullSafe(F.col("_oip")) & (F.col("_b") == F.col("_ob")), "left"
     )
     return joined.select(
