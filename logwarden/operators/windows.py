@@ -42,11 +42,14 @@ def second_features(
     pool_null_ip: bool = True,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     approx_users: bool = False,
+    stage_grid: bool = True,
 ) -> DataFrame:
     """Window features per ``(ip, _sec)`` second that holds at least one event.
 
     Columns: ``ip, _sec, attempts_5min, distinct_users_5min`` (or
-    ``distinct_users_5min_approx``), ``avg_severity_5min``.
+    ``distinct_users_5min_approx``), ``avg_severity_5min``.  With
+    ``stage_grid`` the per-second grid, which both the frames and the bucket
+    offsets read, is written once under the shared checkpoint folder.
     """
     if bucket_seconds < 1 or window < 0:
         raise ValueError("bucket_seconds must be positive and window non-negative")
@@ -77,6 +80,10 @@ def second_features(
         grid = rows.groupBy("ip", "_sec").agg(
             F.sum("n").alias("n"), F.sum("severity").alias("sev"), F.sum("d").alias("d")
         )
+        if stage_grid:
+            from logwarden.session import materialize
+
+            grid = materialize(grid, "second-grid")
 
     bucket = F.floor(F.col("_sec") / bucket_seconds)
     last_bucket = F.floor((F.col("_sec") + window) / bucket_seconds)
@@ -93,7 +100,6 @@ def second_features(
         ordered = Window.partitionBy("ip", "_b").orderBy("_sec")
         own_d = F.when(own, F.col("d")).otherwise(F.lit(0))
         cols.append(F.sum(own_d).over(ordered.rangeBetween(Window.unboundedPreceding, 0)).alias("_d_in_bucket"))
-        cols.append(F.sum(own_d).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_bt"))
     windowed = placed.select("ip", "_sec", "_b", "_own", "n", *cols).filter(own)
 
     avg = (F.col("_sev_sum") / F.col("attempts_5min")).cast("double").alias("avg_severity_5min")
@@ -106,9 +112,9 @@ def second_features(
             avg,
         )
 
-    # Every bucket of an address, with or without events, carries its delta
-    # total; earlier buckets' totals shift the in-bucket prefix sums.
-    totals = windowed.groupBy("ip", "_b").agg(F.first("_bt").alias("_bt"))
+    # Every bucket of an address, with or without events, has a delta total;
+    # earlier buckets' totals shift the in-bucket prefix sums.
+    totals = grid.groupBy("ip", bucket.alias("_b")).agg(F.sum("d").alias("_bt"))
     before = Window.partitionBy("ip").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("ip").alias("_oip"), F.col("_b").alias("_ob"), F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off")
