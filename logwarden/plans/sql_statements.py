@@ -144,7 +144,7 @@ ORDER BY alerts DESC, {key} ASC LIMIT 10
 """
 
 
-READ_LOG_LINES_SQL = "SELECT line_id, received_at, v AS value FROM (WITH " + EVENTS_CTE.strip().split("kept AS")[0].rstrip().rstrip(",") + " SELECT * FROM stripped) WHERE length(v) > 0"
+READ_LOG_LINES_SQL = "SELECT line_id, timezone('UTC', received_at) AS received_at, v AS value FROM (WITH " + EVENTS_CTE.strip().split("kept AS")[0].rstrip().rstrip(",") + " SELECT * FROM stripped) WHERE length(v) > 0"
 CLEAN_LOGS_SQL = _with(
     'SELECT line_id, timestamp, hostname, ip, "user", process, pid, message, severity, severity_label, format, raw, parsed_at, tags FROM cleaned'
 )

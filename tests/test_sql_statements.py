@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from logwarden.plans import jobs, queries, reference_sql
+from logwarden.plans import jobs, queries, sql_statements
 
 TABLES = ["log_lines", "agent_events", "ip_history"]
 
@@ -47,10 +47,10 @@ def duck(request, data_dir):
     return con, request.param
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.statements()))
+@pytest.mark.parametrize("name", sorted(sql_statements.statements()))
 def test_report_equals_sql(spark, data_dir, duck, name):
     con, folder = duck
     fn = getattr(queries, name, None) or getattr(jobs, name)
     got = fn(spark, f"{data_dir}/{folder}")
-    want = con.execute(reference_sql.statements()[name]).fetchall()
+    want = con.execute(sql_statements.statements()[name]).fetchall()
     assert _rows(got.collect()) == _rows(want)
