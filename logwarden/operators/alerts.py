@@ -182,6 +182,23 @@ def alert_statistics(alerts: DataFrame, k: int = config.TOP_K, feed_limit: int =
     return tall.agg(*out)
 
 
+def host_alert_summary(analyzed: DataFrame) -> DataFrame:
+    """Alerts per host and risk level, with the first and last alerting event time.
+
+    ``analyzed`` are verdicts of :func:`logwarden.operators.scoring.analyze_events`;
+    hosts are compared as exact text.  Ranks noisy or compromised hosts.
+    """
+    return (
+        analyzed.filter(F.col("alert"))
+        .groupBy("hostname", F.col("scores.risk_level").alias("risk_level"))
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.min("timestamp").alias("first_alert"),
+            F.max("timestamp").alias("last_alert"),
+        )
+    )
+
+
 def spraying_sources(hits: DataFrame) -> DataFrame:
     """Per address that triggered the spraying rule: hits, first and last hit, peak distinct users.
 
@@ -228,6 +245,7 @@ __all__ = [
     "brute_force_ip_alert_counts",
     "build_alerts",
     "daily_alert_trend",
+    "host_alert_summary",
     "mitre_coverage",
     "night_logins_by_user",
     "recent_alerts",

@@ -333,6 +333,12 @@ def daily_alert_trend(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_alert_trend(_alerts(spark, folder))
 
 
+def host_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per host and risk level with first and last alert time."""
+    featured = PL.featured_events(_events(spark, folder, [*DETECT_COLS, "hostname"]))
+    return A.host_alert_summary(PL.analyzed_events(featured, AS_OF))
+
+
 def alert_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard statistics in one row."""
     return A.alert_statistics(_alerts(spark, folder))

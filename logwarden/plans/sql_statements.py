@@ -196,6 +196,11 @@ MITRE_COVERAGE_SQL = _with(
 DAILY_ALERT_TREND_SQL = _with(
     "SELECT CAST(timestamp AS DATE) AS event_date, risk_level, count(*) AS alerts FROM alerts GROUP BY ALL"
 )
+HOST_ALERT_SUMMARY_SQL = _with("""
+SELECT f.hostname, a.risk_level, count(*) AS alerts, min(a.timestamp) AS first_alert, max(a.timestamp) AS last_alert
+FROM alerts a JOIN cleaned f ON a.line_id = f.line_id
+GROUP BY ALL
+""")
 SPRAYING_SOURCES_SQL = _with("""
 SELECT ip, count(*) AS spray_hits, min(timestamp) AS first_hit, max(timestamp) AS last_hit,
        max(distinct_users_5min) AS peak_distinct_users
@@ -270,6 +275,7 @@ def statements() -> dict[str, str]:
         "brute_force_ip_alert_counts": BRUTE_FORCE_IP_ALERT_COUNTS_SQL,
         "mitre_coverage": MITRE_COVERAGE_SQL,
         "daily_alert_trend": DAILY_ALERT_TREND_SQL,
+        "host_alert_summary": HOST_ALERT_SUMMARY_SQL,
         "spraying_sources": SPRAYING_SOURCES_SQL,
         "night_logins_by_user": NIGHT_LOGINS_BY_USER_SQL,
         "tag_counts_by_host": TAG_COUNTS_BY_HOST_SQL,
