@@ -76,14 +76,22 @@ def average_path(m: float) -> float:
 # Scaler ---------------------------------------------------------------------
 
 
-def fit_scaler(df: DataFrame, features_col: str = "features", names: list[str] | None = None) -> DataFrame:
-    """Mean and population standard deviation of each vector position (one row per feature)."""
-    names = names or config.FEATURE_NAMES
+def _moments(df: DataFrame, features_col: str, width: int) -> DataFrame:
+    """One row: row count, and mean and population deviation of each position."""
     x = F.col(features_col)
-    stats = df.agg(
-        *[F.avg(x[i]).alias(f"m{i}") for i in range(len(names))],
-        *[F.stddev_pop(x[i]).alias(f"s{i}") for i in range(len(names))],
+    return df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(x[i]).alias(f"m{i}") for i in range(width)],
+        *[F.stddev_pop(x[i]).alias(f"s{i}") for i in range(width)],
     )
+
+
+def fit_scaler(
+    df: DataFrame, features_col: str = "features", names: list[str] | None = None, moments: DataFrame | None = None
+) -> DataFrame:
+    """Mean and population standard deviation of each vector position (one row per feature)."""
+    names = names or config.FEATURE_NAMES
+    stats = moments if moments is not None else _moments(df, features_col, len(names))
     rows = [
         F.struct(
             F.lit(i).alias("feature_index"),
@@ -264,10 +272,12 @@ def fit_isolation_forest(
     unless ``materialize_scores`` is false) so :meth:`AnomalyModel.training_scores`
     needs no second scoring pass.
     """
-    scaler = fit_scaler(df, features_col)
-    means, scales = scaler_arrays(scaler)
+    # One aggregate gives the scaler and the training row count.
+    moments = _moments(df, features_col, len(config.FEATURE_NAMES)).collect()
+    stats = df.sparkSession.createDataFrame(moments, _moments(df, features_col, len(config.FEATURE_NAMES)).schema)
+    means, scales = scaler_arrays(fit_scaler(df, features_col, moments=stats))
     x = standardized(F.col(features_col), means, scales)
-    n = df.count()
+    n = int(moments[0]["n"])
     if n < 2:
         raise ValueError("an isolation forest needs at least two training rows")
     psi = min(sample, n)
