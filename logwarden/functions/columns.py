@@ -84,9 +84,21 @@ def iso_to_timestamp(text: Column) -> Column:
     return F.when(text.rlike(P.ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
+def _decimal_digits() -> tuple[str, str]:
+    """Every non-ASCII Unicode decimal digit, with the ASCII digit of the same value."""
+    import sys
+    import unicodedata
+
+    chars = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"]
+    return "".join(chars), "".join(str(unicodedata.decimal(c)) for c in chars)
+
+
+_DIGITS_FROM, _DIGITS_TO = _decimal_digits()
+
+
 def try_bigint(text: Column) -> Column:
-    """Digits as a 64-bit integer, NULL when out of range."""
-    return text.try_cast("bigint")
+    """Decimal digits of any script as a 64-bit integer, NULL when out of range."""
+    return F.translate(text, _DIGITS_FROM, _DIGITS_TO).try_cast("bigint")
 
 
 def null_if_empty(col: Column) -> Column:

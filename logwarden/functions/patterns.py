@@ -32,39 +32,50 @@ NON_WORD = r"[^\p{L}\p{N}_]"
 DIGIT = r"\p{Nd}"
 ANY = r"[^\n]"
 
-# Year-less syslog time: three word characters, day and h:m:s digit runs.
-_SYSLOG_TIME = f"{WORD}{{3}}{WS}+{DIGIT}+{WS}+{DIGIT}+:{DIGIT}+:{DIGIT}+"
 
-# Host, process (shortest run that lets the rest match), optional [pid], colon.
-_SYSLOG_TAIL = (
-    f"{WS}+({NON_WS}+){WS}+({NON_WS}+?)(\\[({DIGIT}+)\\])?:{WS}+({ANY}+)"
-)
-
-# <pri>1 timestamp host app procid msgid sd message.
-RFC5424 = (
-    f"^<({DIGIT}+)>1{WS}+({NON_WS}+){WS}+({NON_WS}+){WS}+({NON_WS}+){WS}+"
-    f"({NON_WS}+){WS}+({NON_WS}+){WS}+(\\[{ANY}*?\\]|-){WS}*({ANY}*)"
-)
+class Grammar:
+    """The grammar patterns built from one set of character classes."""
+
+    def __init__(self, ws: str, non_ws: str, word: str, non_word: str, digit: str):
+        any_char = ANY
+        # Year-less syslog time: three word characters, day and h:m:s digit runs.
+        syslog_time = f"{word}{{3}}{ws}+{digit}+{ws}+{digit}+:{digit}+:{digit}+"
+        # Host, process (shortest run that lets the rest match), optional [pid], colon.
+        tail = f"{ws}+({non_ws}+){ws}+({non_ws}+?)(\\[({digit}+)\\])?:{ws}+({any_char}+)"
+        # <pri>1 timestamp host app procid msgid sd message.
+        self.rfc5424 = (
+            f"^<({digit}+)>1{ws}+({non_ws}+){ws}+({non_ws}+){ws}+({non_ws}+){ws}+"
+            f"({non_ws}+){ws}+({non_ws}+){ws}+(\\[{any_char}*?\\]|-){ws}*({any_char}*)"
+        )
+        # <pri>Mmm dd hh:mm:ss host proc[pid]: message.
+        self.rfc3164 = f"^<({digit}+)>({syslog_time}){tail}"
+        # Mmm dd hh:mm:ss host proc[pid]: message.
+        self.auth_log = f"^({syslog_time}){tail}"
+        # First IPv4-shaped token: four dot-joined runs of 1-3 digits between word boundaries.
+        self.ipv4_token = f"(?<!{word})(?:{digit}{{1,3}}\\.){{3}}{digit}{{1,3}}(?!{word})"
+        # The same without look-around, for engines that lack it; the address is group 1.
+        self.ipv4_token_re2 = f"(?:^|{non_word})((?:{digit}{{1,3}}\\.){{3}}{digit}{{1,3}})(?:{non_word}|$)"
+        # The word after the leftmost for/user/by keyword (any case, no word boundary needed).
+        self.user_after_keyword = f"(?:for|user|by){ws}+({word}+)"
+        # Text of exactly three white-space separated parts, optionally padded.
+        self.three_parts = f"^{ws}*({non_ws}+){ws}+({non_ws}+){ws}+({non_ws}+){ws}*$"
+
+
+# Patterns for any text, and equivalent ones that are faster on pure-ASCII text.
+UNICODE = Grammar(WS, NON_WS, WORD, NON_WORD, DIGIT)
+ASCII_WS = r"[\t\n\x0B\f\r\x1C-\x1F ]"
+ASCII = Grammar(ASCII_WS, r"[^\t\n\x0B\f\r\x1C-\x1F ]", "[A-Za-z0-9_]", "[^A-Za-z0-9_]", "[0-9]")
+
+RFC5424 = UNICODE.rfc5424
 RFC5424_GROUPS = {"priority": 1, "timestamp": 2, "hostname": 3, "process": 4, "pid": 5, "message": 8}
-
-# <pri>Mmm dd hh:mm:ss host proc[pid]: message.
-RFC3164 = f"^<({DIGIT}+)>({_SYSLOG_TIME}){_SYSLOG_TAIL}"
+RFC3164 = UNICODE.rfc3164
 RFC3164_GROUPS = {"priority": 1, "timestamp": 2, "hostname": 3, "process": 4, "pid": 6, "message": 7}
-
-# Mmm dd hh:mm:ss host proc[pid]: message.
-AUTH_LOG = f"^({_SYSLOG_TIME}){_SYSLOG_TAIL}"
+AUTH_LOG = UNICODE.auth_log
 AUTH_LOG_GROUPS = {"timestamp": 1, "hostname": 2, "process": 3, "pid": 5, "message": 6}
-
-# First IPv4-shaped token: four dot-joined runs of 1-3 digits between word boundaries.
-IPV4_TOKEN = f"(?<!{WORD})(?:{DIGIT}{{1,3}}\\.){{3}}{DIGIT}{{1,3}}(?!{WORD})"
-# The same without look-around, for engines that lack it; the address is group 1.
-IPV4_TOKEN_RE2 = f"(?:^|{NON_WORD})((?:{DIGIT}{{1,3}}\\.){{3}}{DIGIT}{{1,3}})(?:{NON_WORD}|$)"
-
-# The word after the leftmost for/user/by keyword (any case, no word boundary needed).
-USER_AFTER_KEYWORD = f"(?:for|user|by){WS}+({WORD}+)"
-
-# Text of exactly three white-space separated parts, optionally padded.
-THREE_PARTS = f"^{WS}*({NON_WS}+){WS}+({NON_WS}+){WS}+({NON_WS}+){WS}*$"
+IPV4_TOKEN = UNICODE.ipv4_token
+IPV4_TOKEN_RE2 = UNICODE.ipv4_token_re2
+USER_AFTER_KEYWORD = UNICODE.user_after_keyword
+THREE_PARTS = UNICODE.three_parts
 
 # A full ISO-8601 date-time: date, 'T' or space, time, optional fraction and zone.
 ISO_DATETIME = (

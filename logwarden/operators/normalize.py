@@ -17,9 +17,16 @@ from logwarden.functions.columns import fold_case, iso_to_timestamp, null_if_emp
 from logwarden.sources.logs import EVENT_COLUMNS
 
 
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)
+
+
 def ip_of(message: Column) -> Column:
     """Leftmost IPv4-shaped token of a message (octets unchecked), or NULL."""
-    return null_if_empty(F.regexp_extract(message, P.IPV4_TOKEN, 0))
+    found = F.when(_is_ascii(message), F.regexp_extract(message, P.ASCII.ipv4_token, 0)).otherwise(
+        F.regexp_extract(message, P.IPV4_TOKEN, 0)
+    )
+    return null_if_empty(found)
 
 
 def user_of(message: Column, pattern: str = P.USER_AFTER_KEYWORD) -> Column:
@@ -27,7 +34,11 @@ def user_of(message: Column, pattern: str = P.USER_AFTER_KEYWORD) -> Column:
 
     ``pattern`` may be replaced; its first group is the user.
     """
-    return null_if_empty(F.regexp_extract(message, P.java_case_insensitive(pattern), 1))
+    general = F.regexp_extract(message, P.java_case_insensitive(pattern), 1)
+    if pattern != P.USER_AFTER_KEYWORD:
+        return null_if_empty(general)
+    ascii_only = F.regexp_extract(message, "(?i)" + P.ASCII.user_after_keyword, 1)
+    return null_if_empty(F.when(_is_ascii(message), ascii_only).otherwise(general))
 
 
 def tags_of(message: Column, tag_phrases=None, folded: Column | None = None) -> Column:

@@ -130,9 +130,18 @@ _ALT_NAMES = {
     "c": (P.AUTH_LOG, P.AUTH_LOG_GROUPS),
 }
 _SHORT = {"priority": "p", "timestamp": "t", "hostname": "h", "process": "r", "pid": "i", "message": "m"}
-_ALTERNATION = "^(?:" + "|".join(
-    _named(pat[1:], {g: _SHORT[f] + key for f, g in groups.items()}) for key, (pat, groups) in _ALT_NAMES.items()
-) + r")[\s\S]*$"
+
+
+def _alternation(grammar: P.Grammar) -> str:
+    parts = {"a": grammar.rfc5424, "b": grammar.rfc3164, "c": grammar.auth_log}
+    return "^(?:" + "|".join(
+        _named(parts[key][1:], {g: _SHORT[f] + key for f, g in groups.items()}) for key, (_, groups) in _ALT_NAMES.items()
+    ) + r")[\s\S]*$"
+
+
+_ALTERNATION = _alternation(P.UNICODE)
+# Equivalent on pure-ASCII lines, which are nearly all lines, and several times faster.
+_ALTERNATION_ASCII = _alternation(P.ASCII)
 _FIELD_ORDER = ["priority", *PARSED_FIELDS]
 _SLOTS = [(key, f) for key in _ALT_NAMES for f in _FIELD_ORDER]
 # Separator of the extracted fields.  Lines holding it, or the escape
@@ -173,7 +182,10 @@ def parse_logs(lines: DataFrame, as_of=None, value_col: str = "value") -> DataFr
     keep = [c for c in lines.columns if c != value_col]
     needs_escape = F.contains(value, F.lit(_SEP)) | F.contains(value, F.lit(_ESC))
     source = F.when(needs_escape, _escape(value)).otherwise(value)
-    replaced = F.regexp_replace(source, _ALTERNATION, _REPLACEMENT)
+    is_ascii = F.length(value) == F.octet_length(value)
+    replaced = F.when(is_ascii, F.regexp_replace(source, _ALTERNATION_ASCII, _REPLACEMENT)).otherwise(
+        F.regexp_replace(source, _ALTERNATION, _REPLACEMENT)
+    )
     fields = F.when(F.startswith(replaced, F.lit(_SEP)), F.split(F.substring(replaced, 2, 1 << 30), _SEP, -1))
     staged = lines.select(*keep, value.alias("raw"), needs_escape.alias("_esc"), fields.alias("_f"))
 

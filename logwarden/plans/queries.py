@@ -21,6 +21,7 @@ from logwarden.operators import rules as R
 from logwarden.operators import scoring as S
 from logwarden.operators import stats as ST
 from logwarden.operators import windows as W
+from logwarden.functions.columns import try_bigint
 from logwarden.plans import pipeline as PL
 from logwarden.session import materialize
 from logwarden.sources import logs as SRC
@@ -121,7 +122,7 @@ def decode_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Facility, severity and label of every line with a priority."""
     parsed = _parsed(spark, folder).filter(F.col("format").isin("RFC5424", "RFC3164"))
     digits = F.regexp_extract(F.col("raw"), r"^<(\p{Nd}+)>", 1)
-    with_pri = parsed.select("line_id", digits.try_cast("bigint").alias("priority"))
+    with_pri = parsed.select("line_id", try_bigint(digits).alias("priority"))
     return PA.decode_priority(with_pri).select("line_id", "priority", "facility", "severity", "severity_label")
 
 

@@ -195,3 +195,19 @@ def test_whole_table_matches_python_rules(spark, data_dir, folder):
         row = got[r["line_id"]]
         mismatches += [(r["line_id"], k) for k, v in expected.items() if row[k] != v]
     assert mismatches == []
+
+
+def test_non_ascii_structure_follows_unicode_classes(spark):
+    # Made-up lines whose separators, digits and words are outside ASCII.
+    values = [
+        "Jan　 8 01:00:00 höst sshd[12]: Failed password for jösé from 10.0.0.1",
+        "<13>Jan 8 01:00:00 h p: ok",
+        "<13>1 2024-01-08T00:00:00Z h app 1 - - msg for ünïcode",
+        "Ján 8 01:00:00 h p: x by Ω",
+        "<1٣>Jan 8 01:00:00 h p: arabic digit in priority",
+        "Jan 8 01:00:00 h p: addr ١.٢.٣.٤ then 1.2.3.4",
+    ]
+    got = normalized(spark, values)
+    for value, row in zip(values, got):
+        expected = pyref.normalize(pyref.parse(value, "2024-02-01T00:00:00"), 2024, "2024-02-01T00:00:00")
+        assert {k: row[k] for k in expected} == expected
