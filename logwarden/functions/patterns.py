@@ -11,6 +11,8 @@ the same way and both follow the usual Unicode meaning:
 
 from __future__ import annotations
 
+import re
+
 # Unicode white space (the 29 characters of str.isspace).
 WS = (
     r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -89,13 +91,6 @@ def java_case_insensitive(pattern: str) -> str:
     return "(?iu)" + pattern
 
 
-def re2_case_insensitive(pattern: str) -> str:
-    """Case-insensitive form of a pattern for RE2."""
-    return "(?i)" + pattern
-
-
 def phrase_alternation(phrases: list[str]) -> str:
     """A pattern matching any of the plain phrases."""
-    import re
-
     return "(?:" + "|".join(re.escape(p).replace("\\ ", " ") for p in phrases) + ")"
