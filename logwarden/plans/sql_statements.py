@@ -249,6 +249,23 @@ GROUP BY ALL
 """
 
 
+QUARANTINE_LOG_LINES_SQL = _with("""
+SELECT line_id, received_at, value, reason FROM (
+  SELECT s.line_id, timezone('UTC', s.received_at) AS received_at, s.value,
+         CASE WHEN length(s.v) = 0 THEN 'blank'
+              WHEN p.format = 'UNKNOWN' THEN 'unparsed'
+              WHEN c.line_id IS NULL THEN 'bad_timestamp' END AS reason
+  FROM stripped s LEFT JOIN parsed p ON s.line_id = p.line_id LEFT JOIN cleaned c ON s.line_id = c.line_id
+) WHERE reason IS NOT NULL
+""")
+DECODE_PRIORITY_SQL = _with(f"""
+SELECT line_id, priority, priority >> 3 AS facility, CAST(priority & 7 AS INTEGER) AS severity,
+       {_LABELS}[CAST(priority & 7 AS INTEGER) + 1] AS severity_label
+FROM (SELECT line_id, TRY_CAST(regexp_extract(raw, '^<([0-9]+)>', 1) AS BIGINT) AS priority
+      FROM parsed WHERE format IN ('RFC5424', 'RFC3164'))
+""")
+
+
 def statements() -> dict[str, str]:
     """Report name to DuckDB statement, for the reports SQL can state."""
     return {
@@ -257,6 +274,8 @@ def statements() -> dict[str, str]:
         "normalize_logs": NORMALIZE_LOGS_SQL,
         "clean_logs": CLEAN_LOGS_SQL,
         "parse_coverage": PARSE_COVERAGE_SQL,
+        "quarantine_log_lines": QUARANTINE_LOG_LINES_SQL,
+        "decode_priority": DECODE_PRIORITY_SQL,
         "window_attempts": WINDOW_ATTEMPTS_SQL,
         "window_distinct_users": WINDOW_DISTINCT_USERS_SQL,
         "window_avg_severity": WINDOW_AVG_SEVERITY_SQL,
