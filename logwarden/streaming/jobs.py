@@ -283,8 +283,10 @@ def _window_step(window: int, lateness_ms: int, payload: list[str]):
         buf, done, arrived = buf[keep], done[keep], arrived[keep]
         if len(buf):
             state.update(tuple(_plain(buf[c].tolist()) for c in cols))
-            horizon = arrived[~done].max() if (~done).any() else arrived.max() + window * 1000 + lateness_ms
-            state.setTimeoutTimestamp(int(horizon) + 1)
+            # Wake up as soon as the earliest pending row is complete; with none
+            # pending, once the kept context can no longer be needed.
+            horizon = arrived[~done].min() if (~done).any() else arrived.max() + window * 1000 + lateness_ms
+            state.setTimeoutTimestamp(int(horizon))
         else:
             state.remove()
 
