@@ -54,3 +54,24 @@ def test_alert_store_appends_by_date(spark, scratch_dir):
     write_alerts(b, store)
     got = {r["line_id"]: r["event_date"] for r in read_alerts(spark, store).collect()}
     assert got == {1: dt.date(2024, 1, 8), 2: dt.date(2024, 1, 9)}
+
+
+def test_ingest_from_text_files(spark, scratch_dir):
+    from logwarden.plans.jobs import JSON_EVENT_SCHEMA, run_ingest
+    from logwarden.sources.logs import read_text_logs
+
+    # A made-up log file: two real-looking lines, a blank line and junk.
+    text = (
+        "May 24 13:00:01 myhost sshd[1234]: Failed password for root from 192.168.1.1\n"
+        "   \n"
+        "<165>1 2026-05-24T13:00:00Z myhost myapp 1234 ID47 - Login failed for root\n"
+        "garbage\n"
+    )
+    with open(f"{scratch_dir}/auth.log", "w", encoding="utf-8") as fh:
+        fh.write(text)
+    lines = read_text_logs(spark, f"{scratch_dir}/auth.log")
+    run_ingest(lines, f"{scratch_dir}/events", "2024-02-01T00:00:00Z")
+    run_ingest(lines, f"{scratch_dir}/events", "2024-02-01T00:00:00Z")
+    got = spark.read.schema(JSON_EVENT_SCHEMA).json(f"{scratch_dir}/events").collect()
+    assert sorted(r["format"] for r in got) == ["AUTH_LOG", "RFC5424", "UNKNOWN"]
+    assert len({r["line_id"] for r in got}) == 3
