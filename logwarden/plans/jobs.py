@@ -180,12 +180,14 @@ def run_daily_rollforward(prior: DataFrame, events: DataFrame, root: str) -> Dat
     version and writes the next, as a daily batch would.
     """
     spark = prior.sparkSession
-    dated = events.withColumn("_day", utc_date(F.col("timestamp")))
+    # The events are laid out by day once, so each daily batch reads one partition.
+    events.withColumn("_day", utc_date(F.col("timestamp"))).write.partitionBy("_day").parquet(f"{root}/events-by-day")
+    dated = spark.read.parquet(f"{root}/events-by-day")
     days = [r["_day"] for r in dated.select("_day").distinct().orderBy("_day").collect()]
     state = prior.select("ip", "brute_force_count", "event_times")
     for day in days:
         batch = dated.filter(F.col("_day") == F.lit(day)).drop("_day")
-        state = run_history_update(state, batch, f"{root}/{day.isoformat()}")
+        state = run_history_update(state, batch, f"{root}/state/{day.isoformat()}")
     return state
 
 
