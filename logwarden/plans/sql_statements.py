@@ -242,6 +242,14 @@ LOOKUP_BRUTE_FORCE_COUNTS_SQL = _with("""
 SELECT e.ip, CAST(coalesce(h.brute_force_count, 0) AS BIGINT) AS brute_force_count
 FROM (SELECT DISTINCT ip FROM cleaned WHERE ip IS NOT NULL) e LEFT JOIN ip_history h ON e.ip = h.ip
 """)
+RECENT_EVENT_TIMES_SQL = _with("""
+SELECT coalesce(h.ip, b.ip) AS ip,
+       (coalesce(list_transform(h.event_times, lambda t: timezone('UTC', t)), CAST([] AS TIMESTAMP[]))
+        || coalesce(b.times, CAST([] AS TIMESTAMP[])))[-100:] AS event_times
+FROM (SELECT ip, event_times FROM ip_history WHERE event_times IS NOT NULL) h
+FULL JOIN (SELECT ip, list(timestamp ORDER BY timestamp, line_id) AS times FROM cleaned WHERE ip IS NOT NULL GROUP BY ip) b
+ON h.ip = b.ip
+""")
 PARSE_COVERAGE_SQL = "WITH " + EVENTS_CTE.strip().split("normalized AS")[0].rstrip().rstrip(",") + """
 SELECT s.collector, s.source, coalesce(p.format, 'BLANK') AS format, count(*) AS lines
 FROM stripped s LEFT JOIN parsed p ON s.line_id = p.line_id
@@ -302,5 +310,6 @@ def statements() -> dict[str, str]:
         "process_entropy_by_host": PROCESS_ENTROPY_BY_HOST_SQL,
         "value_rarity": VALUE_RARITY_SQL,
         "update_brute_force_counts": UPDATE_BRUTE_FORCE_COUNTS_SQL,
+        "recent_event_times": RECENT_EVENT_TIMES_SQL,
         "lookup_brute_force_counts": LOOKUP_BRUTE_FORCE_COUNTS_SQL,
     }
