@@ -250,6 +250,10 @@ FROM (SELECT ip, event_times FROM ip_history WHERE event_times IS NOT NULL) h
 FULL JOIN (SELECT ip, list(timestamp ORDER BY timestamp, line_id) AS times FROM cleaned WHERE ip IS NOT NULL GROUP BY ip) b
 ON h.ip = b.ip
 """)
+EVENT_FREQUENCY_SQL = (
+    "SELECT ip, CAST(len(event_times) AS BIGINT) AS total_events, event_times[1] AS first_seen, "
+    "event_times[-1] AS last_seen FROM (" + RECENT_EVENT_TIMES_SQL + ")"
+)
 PARSE_COVERAGE_SQL = "WITH " + EVENTS_CTE.strip().split("normalized AS")[0].rstrip().rstrip(",") + """
 SELECT s.collector, s.source, coalesce(p.format, 'BLANK') AS format, count(*) AS lines
 FROM stripped s LEFT JOIN parsed p ON s.line_id = p.line_id
@@ -311,5 +315,6 @@ def statements() -> dict[str, str]:
         "value_rarity": VALUE_RARITY_SQL,
         "update_brute_force_counts": UPDATE_BRUTE_FORCE_COUNTS_SQL,
         "recent_event_times": RECENT_EVENT_TIMES_SQL,
+        "event_frequency": EVENT_FREQUENCY_SQL,
         "lookup_brute_force_counts": LOOKUP_BRUTE_FORCE_COUNTS_SQL,
     }
