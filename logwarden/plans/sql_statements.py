@@ -254,6 +254,12 @@ EVENT_FREQUENCY_SQL = (
     "SELECT ip, CAST(len(event_times) AS BIGINT) AS total_events, event_times[1] AS first_seen, "
     "event_times[-1] AS last_seen FROM (" + RECENT_EVENT_TIMES_SQL + ")"
 )
+STANDARDIZE_FEATURES_SQL = _with(" UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS feature_index, '{name}' AS feature, avg(CAST({name} AS DOUBLE)) AS mean, "
+    f"CASE WHEN coalesce(stddev_pop(CAST({name} AS DOUBLE)), 0) = 0 THEN 1.0 ELSE stddev_pop(CAST({name} AS DOUBLE)) END AS scale "
+    f"FROM windowed"
+    for i, name in enumerate(config.FEATURE_NAMES)
+))
 PARSE_COVERAGE_SQL = "WITH " + EVENTS_CTE.strip().split("normalized AS")[0].rstrip().rstrip(",") + """
 SELECT s.collector, s.source, coalesce(p.format, 'BLANK') AS format, count(*) AS lines
 FROM stripped s LEFT JOIN parsed p ON s.line_id = p.line_id
@@ -316,5 +322,6 @@ def statements() -> dict[str, str]:
         "update_brute_force_counts": UPDATE_BRUTE_FORCE_COUNTS_SQL,
         "recent_event_times": RECENT_EVENT_TIMES_SQL,
         "event_frequency": EVENT_FREQUENCY_SQL,
+        "standardize_features": STANDARDIZE_FEATURES_SQL,
         "lookup_brute_force_counts": LOOKUP_BRUTE_FORCE_COUNTS_SQL,
     }
