@@ -95,7 +95,8 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
             yield batch.loc[keep, ["a", "b"]]
 
     in_pairs = pairs.select(F.explode(F.array("a", "b")).alias("row_no")).distinct()
-    needed = materialize(texts.join(in_pairs, "row_no").select("row_no", "text"), "near-texts")
+    # A merge join at every size: the ids grow with the corpus, so a plan that sends them to all tasks would not last.
+    needed = materialize(texts.join(in_pairs.hint("merge"), "row_no").select("row_no", "text"), "near-texts")
     side = lambda end: needed.select(F.col("row_no").alias(end), F.col("text").alias(f"text_{end}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(decide, "a long, b long")
 
