@@ -170,12 +170,12 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int, id_col:
     """Token pieces of every document: full ones and a remainder, numbered per task and length."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(vocabulary_file).encode
+        encode = tokenizer(vocabulary_file).encode_to_numpy
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text, allowed_special="all"), END], "<u4")
+                ids = np.append(encode(text, allowed_special="all"), END).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((doc_id, start, len(piece), piece.tobytes(), len(ids), task, seen[len(piece)]))

@@ -244,7 +244,8 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     )
     found = F.col("spans").isNotNull() & text.isNotNull()
     changed = {"text": F.when(found, clean).otherwise(text)}
-    changed["n_chars"] = F.when(found, F.char_length(changed["text"]).cast("long")).otherwise(F.col("doc.n_chars")) if "n_chars" in docs.columns else None
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(found, F.char_length(changed["text"]).cast("long")).otherwise(F.col("doc.n_chars"))
     return stored.join(spans, "row_no", "left").select(
         *[changed[c].alias(c) if c in changed else F.col(f"doc.`{c}`") for c in docs.columns]
     )
