@@ -62,8 +62,19 @@ def anchors(words: np.ndarray, window: int) -> np.ndarray:
     lengths = np.diff(np.append(starts, len(words)))
     rank = np.full(len(words), np.iinfo(np.uint64).max)
     rank[starts] = ((LONGEST - lengths).astype(np.uint64) << np.uint64(56)) | (names >> np.uint64(8))
-    zones = np.lib.stride_tricks.sliding_window_view(rank, zone(window))[CONTEXT : CONTEXT + len(words) - window + 1]
-    return np.arange(len(zones)) + CONTEXT + zones.argmin(axis=1)
+    return first_lowest(rank, zone(window))[CONTEXT : CONTEXT + len(words) - window + 1]
+
+
+def first_lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each place, where the lowest of ``width`` values from there on first stands; doubles the width step by step."""
+    lowest, places, reach = values, np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        later = lowest[step:] < lowest[:-step]
+        places = np.where(later, places[step:], places[:-step])
+        lowest = np.where(later, lowest[step:], lowest[:-step])
+        reach += step
+    return places
 
 
 def zone(window: int) -> int:
