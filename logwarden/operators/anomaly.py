@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden import config
+from logwarden.session import materialize
 from logwarden.functions.columns import round_half_up
 
 EULER_GAMMA = 0.5772156649
@@ -162,6 +163,30 @@ def _tree_grower(seed: int, sample: int, id_col: str, x_col: str):
     return grow
 
 
+def exact_percentile(df: DataFrame, column: str, share: float) -> float:
+    """The percentile with linear interpolation, without gathering the values in one task.
+
+    Equal values are counted, the counts are dealt out by value range, and only
+    the ranges that hold the two ranks to interpolate between are ranked.
+    """
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n")).repartitionByRange("value")
+    counts = materialize(counts.withColumn("part", F.spark_partition_id()), "value-counts")
+    # One row for each range.
+    parts = counts.groupBy("part").agg(F.sum("n").alias("n"), F.min("value").alias("least")).orderBy("least").collect()
+    place = share * (sum(p.n for p in parts) - 1)
+    found = []
+    for rank in (math.floor(place), math.ceil(place)):
+        before = 0
+        for part in parts:
+            if rank < before + part.n:
+                break
+            before += part.n
+        upto = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+        inside = counts.filter(F.col("part") == part.part).withColumn("upto", upto)
+        found.append(inside.filter(F.col("upto") > rank - before).agg(F.min("value")).first()[0])
+    return float(found[0] + (found[1] - found[0]) * (place - math.floor(place)))
+
+
 @dataclass
 class Forest:
     """A trained forest as dense per-tree node arrays, plus its scoring constants."""
@@ -263,7 +288,6 @@ def fit_isolation_forest(
     sample: int = config.FOREST_SAMPLE,
     contamination: float = config.FOREST_CONTAMINATION,
     seed: int = config.FOREST_SEED,
-    exact_offset: bool = True,
     materialize_scores: bool = True,
 ) -> AnomalyModel:
     """Fit the scaler and the forest on ``df`` and set the offset from all its rows.
@@ -286,36 +310,23 @@ def fit_isolation_forest(
         .orderBy("_h", "_id")
         .limit(min(n, trees * psi))
     )
-    if n >= trees * psi:
-        # Enough rows: tree t takes the t-th block of psi rows of the hash-ordered
-        # pool, a uniform sample without replacement, with no per-tree copies.
-        # The window below sees the bounded pool only (trees * psi rows).
-        rank = F.row_number().over(Window.orderBy("_h", "_id")) - 1
-        samples = pool.select((rank / F.lit(psi)).cast("int").alias("tree_id"), "_id", "_x")
-    else:
-        # Fewer rows than trees * psi: every tree takes the psi rows of smallest
-        # per-tree hash among all of them (at most trees * n copies of a small input).
-        per_tree = pool.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"), "_id", "_x")
-        pick = Window.partitionBy("tree_id").orderBy("_th", "_id")
-        samples = (
-            per_tree.withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_id")))
-            .withColumn("_r", F.row_number().over(pick))
-            .filter(F.col("_r") <= psi)
-            .select("tree_id", "_id", "_x")
-        )
-    nodes = samples.groupBy("tree_id").applyInPandas(_tree_grower(seed, psi, "_id", "_x"), NODE_SCHEMA).toPandas()
+    # The pool holds at most trees * sample rows, so every task may have a copy to draw its trees' rows from.
+    rows, grow = pool.select("_id", "_x").toPandas(), _tree_grower(seed, psi, "_id", "_x")
+
+    def grow_sampled(tree: pd.DataFrame) -> pd.DataFrame:
+        tree_id = int(tree["tree_id"].iloc[0])
+        taken = np.random.default_rng([seed, tree_id, 1]).choice(len(rows), psi, replace=False)
+        return grow(rows.iloc[taken].assign(tree_id=tree_id))
+
+    numbers = df.sparkSession.range(trees).select(F.col("id").cast("int").alias("tree_id"))
+    nodes = numbers.groupBy("tree_id").applyInPandas(grow_sampled, NODE_SCHEMA).toPandas()
     forest = Forest.from_nodes(nodes, psi)
     raw = raw_score_column(forest, x)
     # One scoring pass over the training rows serves the offset and their scores.
     scored = df.select(F.col(id_col), raw.alias("_raw"))
     if materialize_scores:
-        from logwarden.session import materialize
-
         scored = materialize(scored, "raw-scores")
-    q = F.percentile(F.col("_raw"), F.lit(contamination)) if exact_offset else F.percentile_approx(
-        F.col("_raw"), contamination, 100000
-    )
-    offset = float(scored.agg(q.alias("q")).first()["q"])
+    offset = exact_percentile(scored, "_raw", contamination)
     params = {
         "trees": trees,
         "sample": psi,

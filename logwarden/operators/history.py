@@ -187,7 +187,7 @@ def enrich_with_history(
     stored = prior.select(
         F.col("ip").alias("_pip"),
         F.coalesce(F.col("brute_force_count"), F.lit(0)).alias("_pb"),
-        F.coalesce(F.size(F.col("event_times")), F.lit(0)).alias("_pn"),
+        F.size(F.coalesce(F.col("event_times"), F.array().cast("array<timestamp>"))).alias("_pn"),
     )
     # The stored values join the small per-(ip, bucket) table, never the events
     # themselves, so the only per-event join is on (ip, bucket) and a hot

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from logwarden import config
 from logwarden.functions import patterns as P
-from logwarden.functions.frames import fenced
 from logwarden.functions.columns import fold_case, iso_to_timestamp, null_if_empty, split_ws
 from logwarden.sources.logs import EVENT_COLUMNS
 
@@ -144,9 +143,11 @@ def clean_logs(events: DataFrame) -> DataFrame:
     (UTC when it names no zone), else NULL; rows with a NULL timestamp or a
     NULL message are dropped, empty messages stay.
     """
+    # A filter is not pushed through a generator, so the time is cast once; the
+    # other columns stand beside it, and filters on them and pruning reach the scan.
     fixed = {
-        "timestamp": iso_to_timestamp(F.col("timestamp")),
+        "timestamp": F.explode(F.array(iso_to_timestamp(F.col("timestamp")))),
         "severity": F.coalesce(F.col("severity"), F.lit(config.DEFAULT_SEVERITY)).cast("int"),
     }
-    staged = fenced(events.select(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns]))
+    staged = events.select(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns])
     return staged.filter(F.col("message").isNotNull() & F.col("timestamp").isNotNull())

@@ -186,7 +186,7 @@ def parse_logs(lines: DataFrame, as_of=None, value_col: str = "value") -> DataFr
     replaced = F.when(is_ascii, F.regexp_replace(source, _ALTERNATION_ASCII, _REPLACEMENT)).otherwise(
         F.regexp_replace(source, _ALTERNATION, _REPLACEMENT)
     )
-    fields = F.when(F.startswith(replaced, F.lit(_SEP)), F.split(F.substring(replaced, 2, 1 << 30), _SEP, -1))
+    fields = F.when(F.startswith(replaced, F.lit(_SEP)), F.split(F.substr(replaced, F.lit(2)), _SEP, -1))
     staged = lines.select(*keep, value.alias("raw"), needs_escape.alias("_esc"), fields.alias("_f"))
 
     f = F.col("_f")

@@ -72,7 +72,6 @@ def analyze_events(
     featured: DataFrame,
     as_of=None,
     rules: list[Rule] | None = None,
-    anomaly: DataFrame | None = None,
     alert_threshold: float = config.ALERT_THRESHOLD,
 ) -> DataFrame:
     """Full verdict per event: rule hits, anomaly result, fused scores, risk level and alert flag.

@@ -42,6 +42,7 @@ def second_features(
     pool_null_ip: bool = True,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     approx_users: bool = False,
+    count_users: bool = True,
     stage_grid: bool = True,
 ) -> DataFrame:
     """Window features per ``(ip, _sec)`` second that holds at least one event.
@@ -49,7 +50,8 @@ def second_features(
     Columns: ``ip, _sec, attempts_5min, distinct_users_5min`` (or
     ``distinct_users_5min_approx``), ``avg_severity_5min``.  With
     ``stage_grid`` the per-second grid, which both the frames and the bucket
-    offsets read, is written once under the shared checkpoint folder.
+    offsets read, is written once under the shared checkpoint folder.  Without
+    ``count_users`` the distinct users are neither computed nor returned.
     """
     if bucket_seconds < 1 or window < 0:
         raise ValueError("bucket_seconds must be positive and window non-negative")
@@ -57,6 +59,9 @@ def second_features(
         "ip", "user", F.col("severity").cast("long").alias("severity"), epoch_second(F.col("timestamp")).alias("_sec")
     )
     span = window + 1
+    if not count_users and not approx_users:
+        grid = ev.groupBy("ip", "_sec").agg(F.count(F.lit(1)).alias("n"), F.sum("severity").alias("sev"))
+        return _framed(grid, window, bucket_seconds).select("ip", "_sec", "attempts_5min", "avg_severity_5min")
     users = ev.filter(F.col("user").isNotNull()).select("ip", "user", "_sec").distinct()
 
     if approx_users:
@@ -131,6 +136,19 @@ def second_features(
     )
 
 
+def _framed(grid: DataFrame, window: int, bucket_seconds: int) -> DataFrame:
+    """Event count and mean severity of each second's trailing frame, per time bucket with the frame's overlap copied in."""
+    own = F.floor(F.col("_sec") / bucket_seconds)
+    placed = grid.withColumn("_own", own).withColumn(
+        "_b", F.explode(F.sequence(own, F.floor((F.col("_sec") + window) / bucket_seconds)))
+    )
+    frame = Window.partitionBy("ip", "_b").orderBy("_sec").rangeBetween(-window, 0)
+    summed = placed.withColumns({"attempts_5min": F.sum("n").over(frame).cast("long"), "_sum": F.sum("sev").over(frame)})
+    return summed.filter(F.col("_b") == F.col("_own")).withColumn(
+        "avg_severity_5min", (F.col("_sum") / F.col("attempts_5min")).cast("double")
+    )
+
+
 def _attach(events: DataFrame, feats: DataFrame, names: list[str]) -> DataFrame:
     ev = events.withColumn("_sec", epoch_second(F.col("timestamp")))
     f = feats.select(F.col("ip").alias("_fip"), F.col("_sec").alias("_fsec"), *names)
@@ -156,7 +174,7 @@ def window_features(
 
 def window_attempts(events: DataFrame, **kw) -> DataFrame:
     """Add ``attempts_5min``: all events of the address in the trailing frame."""
-    feats = second_features(events, **kw)
+    feats = second_features(events, count_users=False, **kw)
     return _attach(events, feats, ["attempts_5min"])
 
 
@@ -168,7 +186,7 @@ def window_distinct_users(events: DataFrame, **kw) -> DataFrame:
 
 def window_avg_severity(events: DataFrame, **kw) -> DataFrame:
     """Add ``avg_severity_5min``: mean severity of the trailing frame."""
-    feats = second_features(events, **kw)
+    feats = second_features(events, count_users=False, **kw)
     return _attach(events, feats, ["avg_severity_5min"])
 
 

@@ -25,7 +25,7 @@ from logwarden.operators import rules as R
 from logwarden.operators import scoring as S
 from logwarden.plans import pipeline as PL
 from logwarden.plans.queries import AS_OF, EVENT_OUT, _cleaned, _events, _featured, _history, _lines, _normalized, _table
-from logwarden.session import materialize, new_output_dir
+from logwarden.session import input_partitions, materialize, new_output_dir
 from logwarden.sources import logs as SRC
 from logwarden.sources import sinks as SK
 
@@ -37,7 +37,7 @@ AGENT_FEATURE_COLUMNS = [
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return SRC.spread(_table(spark, folder, "agent_events"), "record_id")
+    return SRC.spread(_table(spark, folder, "agent_events"), "record_id", input_partitions(spark))
 
 
 # Raw-line audits -------------------------------------------------------------

@@ -23,7 +23,7 @@ from logwarden.operators import stats as ST
 from logwarden.operators import windows as W
 from logwarden.functions.columns import try_bigint
 from logwarden.plans import pipeline as PL
-from logwarden.session import materialize
+from logwarden.session import input_partitions, materialize
 from logwarden.sources import logs as SRC
 
 # Clock of the named reports: parse stamps, default times and the syslog year.
@@ -37,8 +37,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw collected lines, spread over the cores when the input is one split."""
-    return SRC.spread(_table(spark, folder, "log_lines"), "line_id")
+    """Raw collected lines, dealt over as many tasks as the session asks for."""
+    return SRC.spread(_table(spark, folder, "log_lines"), "line_id", input_partitions(spark))
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +56,7 @@ def _normalized(spark: SparkSession, folder: str) -> DataFrame:
 # Event columns the window reports read, and the detection reports on top of them.
 WINDOW_COLS = ["line_id", "ip", "user", "severity", "timestamp"]
 DETECT_COLS = [*WINDOW_COLS, "tags", "message"]
+WINDOW_FEATURES = frozenset(["attempts_5min", "distinct_users_5min", "avg_severity_5min"])
 
 
 def _cleaned(spark: SparkSession, folder: str, cols: list[str] | None = None) -> DataFrame:
@@ -81,8 +82,8 @@ def _analyzed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alert records of the whole batch, stored once for the dashboard reports."""
-    return materialize(A.build_alerts(_analyzed(spark, folder)), "alerts")
+    """Alert records of the whole batch; each report computes only the columns it reads."""
+    return A.build_alerts(_analyzed(spark, folder))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,8 +219,15 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 # Rules, scores and verdicts ---------------------------------------------------
 
 
+def _rule_events(spark: SparkSession, folder: str, rule: R.Rule) -> DataFrame:
+    """Events with what the rule reads: window features only if it names one."""
+    if WINDOW_FEATURES.isdisjoint(rule.inputs):
+        return FE.event_features(_cleaned(spark, folder, DETECT_COLS))
+    return _featured(spark, folder)
+
+
 def _detect(spark: SparkSession, folder: str, rule: R.Rule, extra: str) -> DataFrame:
-    return R.detect(_featured(spark, folder), rule).select("line_id", "timestamp", "ip", "user", extra)
+    return R.detect(_rule_events(spark, folder, rule), rule).select("line_id", "timestamp", "ip", "user", extra)
 
 
 def detect_brute_force(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +267,7 @@ def spraying_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def night_logins_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Off-hours successful logins per user."""
-    return A.night_logins_by_user(R.detect_off_hours_login(_featured(spark, folder)))
+    return A.night_logins_by_user(R.detect_off_hours_login(_rule_events(spark, folder, R.OFF_HOURS_LOGIN)))
 
 
 def tag_counts_by_host(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +350,7 @@ def host_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard statistics in one row."""
-    return A.alert_statistics(_alerts(spark, folder))
+    return A.alert_statistics(materialize(_alerts(spark, folder), "alerts"))
 
 
 # History and frequency statistics ------------------------------------------------

@@ -30,6 +30,12 @@ def local_session(cores: int | str = "*", app: str = "logwarden", shuffle_partit
     )
 
 
+def input_partitions(spark: SparkSession) -> int | None:
+    """``spark.logwarden.inputPartitions``: into how many tasks to deal raw inputs that arrive in one split; unset, none are dealt."""
+    asked = spark.conf.get("spark.logwarden.inputPartitions", None)
+    return int(asked) if asked else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -50,32 +50,13 @@ def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias("line_id"), "value")
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the session has cores.
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt over ``partitions`` by ``key``; as it was scanned if no number is given.
 
-    CPU-heavy parsing of a small, unsplittable file would otherwise run in
-    one task; a large input already arrives in many splits and is left as is.
+    Worth a shuffle only where one unsplittable file would leave parsing to a
+    single task.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
-
-
-def log_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """The collected-lines table (``line_id, received_at, collector, source, value``)."""
-    return spark.read.parquet(path)
-
-
-def agent_events_table(spark: SparkSession, path: str) -> DataFrame:
-    """The agent records table (``record_id, agent_host, shipped_at, body``)."""
-    return spark.read.parquet(path)
-
-
-def ip_history_table(spark: SparkSession, path: str) -> DataFrame:
-    """The per-address history table (``ip, brute_force_count, event_times``)."""
-    return spark.read.parquet(path)
+    return df.repartition(partitions, key) if partitions else df
 
 
 def parse_event_json(body: Column) -> Column:
@@ -85,7 +66,7 @@ def parse_event_json(body: Column) -> Column:
     and JSON null give NULL; a number in a string field keeps its JSON text;
     a non-integer severity and non-array tags give NULL.
     """
-    parsed = F.from_json(body, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(body, EVENT_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
     return F.when(is_object, parsed)
 

@@ -66,8 +66,12 @@ def ingest_stream(lines: DataFrame, as_of=None, value_col: str = "value") -> Dat
 
 
 def start_ingest(lines: DataFrame, out: str, checkpoint: str, as_of=None, available_now: bool = True) -> StreamingQuery:
-    """Append the cleaned events of a line stream to the Parquet event table at ``out``."""
-    events = ingest_stream(lines, as_of).select("line_id", *SRC.EVENT_COLUMNS)
+    """Append the cleaned events of a line stream to the Parquet event table at ``out``.
+
+    The stream needs a text column ``value``; a ``line_id`` is kept if it has one.
+    """
+    events = ingest_stream(lines, as_of)
+    events = events.select(*[c for c in ("line_id",) if c in events.columns], *SRC.EVENT_COLUMNS)
     return _writer(events, checkpoint, available_now).format("parquet").outputMode("append").start(out)
 
 

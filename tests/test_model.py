@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logwarden.operators import anomaly as M
@@ -81,3 +82,10 @@ def test_training_scores_equal_rescoring(spark):
     kept = {r["line_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in model.training_scores().collect()}
     fresh = {r["line_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in model.score(df).collect()}
     assert kept == fresh
+
+
+def test_percentile_equals_numpy(spark):
+    values = [float(v) for v in np.random.default_rng(1).integers(0, 60, 501) / 7]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    for share in (0.0, 0.05, 0.5, 1.0):
+        assert M.exact_percentile(table, "v", share) == pytest.approx(np.percentile(values, 100 * share), abs=1e-12)

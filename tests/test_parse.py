@@ -178,7 +178,7 @@ def test_separator_characters_in_lines(spark):
     ]
     got = normalized(spark, values)
     for value, row in zip(values, got):
-        expected = pyref.normalize(pyref.parse(value, "2024-02-01T00:00:00"), 2024, "2024-02-01T00:00:00")
+        expected = pyref.normalize(pyref.parse(value, "2024-02-01T00:00:00"))
         assert {k: row[k] for k in expected} == expected
 
 
@@ -191,7 +191,7 @@ def test_whole_table_matches_python_rules(spark, data_dir, folder):
         if not r["value"].strip():
             assert r["line_id"] not in got
             continue
-        expected = pyref.normalize(pyref.parse(r["value"], "2024-02-01T00:00:00"), 2024, "2024-02-01T00:00:00")
+        expected = pyref.normalize(pyref.parse(r["value"], "2024-02-01T00:00:00"))
         row = got[r["line_id"]]
         mismatches += [(r["line_id"], k) for k, v in expected.items() if row[k] != v]
     assert mismatches == []
@@ -209,5 +209,5 @@ def test_non_ascii_structure_follows_unicode_classes(spark):
     ]
     got = normalized(spark, values)
     for value, row in zip(values, got):
-        expected = pyref.normalize(pyref.parse(value, "2024-02-01T00:00:00"), 2024, "2024-02-01T00:00:00")
+        expected = pyref.normalize(pyref.parse(value, "2024-02-01T00:00:00"))
         assert {k: row[k] for k in expected} == expected
