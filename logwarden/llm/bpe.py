@@ -140,8 +140,11 @@ class Encoder:
             out.append(self.special[match[0]].to_bytes(4, "little"))
             at = match.end()
         rest = text[at:] if at else text
-        known = self.known
-        out += [known.get(p) or self.piece(p) for p in self.split.findall(rest)]
+        pieces = self.split.findall(rest)
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            found = [ids or self.piece(p) for ids, p in zip(found, pieces)]
+        out += found
         return b"".join(out)
 
 
@@ -155,9 +158,9 @@ class Decoder:
     def decode(self, ids: bytes, step: int = 1 << 16) -> str:
         machine = codecs.getincrementaldecoder("utf-8")("replace")
         numbers = np.frombuffer(ids, "<u4")
-        token = self.token
+        token = self.token.__getitem__
         parts = [
-            machine.decode(b"".join([token[i] for i in numbers[at : at + step].tolist()]))
+            machine.decode(b"".join(map(token, numbers[at : at + step].tolist())))
             for at in range(0, len(numbers), step)
         ]
         return "".join(parts) + machine.decode(b"", True)
