@@ -8,12 +8,13 @@ leads back through it.  No token is longer than the vocabulary's longest, so
 only that many endings (the sufficient lookahead) stay in memory, however long
 the piece is.
 
-Pieces repeat, so each Python worker remembers the tokens of recent short ones.
+Words repeat, so each Python worker remembers the tokens of recent short ones.
 """
 
 from __future__ import annotations
 
 import codecs
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,10 +28,15 @@ from pyspark.sql import functions as F
 from logwarden.llm.tables import read_table, text_of
 from logwarden.llm.vocabulary import PIECES, Vocabulary, default_file, load_vocabulary
 
-#: The rank of two tokens that never merge.
+#: Low bits of a merge's number that hold the id of the merged token; the bits above are its rank.
+ID_BITS = 24
+ID = (1 << ID_BITS) - 1
+#: The number of two tokens that never merge.
 NEVER = 1 << 60
-#: Short pieces whose tokens a worker remembers.
-REMEMBERED = 1_000_000
+#: Words and pieces whose tokens a worker remembers, and the longest it does.
+REMEMBERED, LONGEST = 1_000_000, 40
+#: A space between a word and the next one.  A piece never reaches from before such a space to behind it.
+WORD_GAP = re.compile(r" (?=\S)")
 
 
 def sufficient_lookahead(vocabulary: Vocabulary) -> int:
@@ -42,33 +48,38 @@ class Encoder:
     """Encodes pieces of text with one vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.ids, self.merges, self.special = vocabulary.ids, vocabulary.merges, vocabulary.special
+        self.ids, self.special = vocabulary.ids, vocabulary.special
+        ids = self.ids
+        self.byte_ids = [ids.get(bytes([b]), ID) for b in range(256)]
+        #: Ids of two neighbours as one number -> the rank and id of their merge as one number.
+        self.merges = {ids[a] << ID_BITS | ids[b]: rank << ID_BITS | ids[a + b] for (a, b), rank in vocabulary.merges.items()}
         self.lookahead = sufficient_lookahead(vocabulary)
         self.split = regex.compile(PIECES)
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.kept_apart = lru_cache(maxsize=1_000_000)(self._kept_apart)
         #: Every ending of a token -> whether it is a token itself; what is missing here ends no token.
         self.endings = {t[at:]: False for t in self.ids for at in range(len(t))} | dict.fromkeys(self.ids, True)
-        self.known: dict[str, bytes] = {}
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """Applies the merge list to a few bytes, lowest rank first, leftmost first."""
-        rank = self.merges.get
-        parts = [data[i : i + 1] for i in range(len(data))]
-        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) != NEVER:
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
+        self.known_pieces: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
+
+    def merge(self, data: bytes) -> list[int]:
+        """Ids of a few bytes by the merge list: lowest rank first, leftmost first."""
+        merged = self.merges.get
+        ids = [self.byte_ids[b] for b in data]
+        found = [merged(a << ID_BITS | b, NEVER) for a, b in zip(ids, ids[1:])]
+        while found and (best := min(found)) != NEVER:
+            at = found.index(best)
+            ids[at] = new = best & ID
+            del ids[at + 1], found[at]
             if at:
-                ranks[at - 1] = rank((parts[at - 1], parts[at]), NEVER)
-            if at < len(ranks):
-                ranks[at] = rank((parts[at], parts[at + 1]), NEVER)
-        return parts
+                found[at - 1] = merged(ids[at - 1] << ID_BITS | new, NEVER)
+            if at < len(found):
+                found[at] = merged(new << ID_BITS | ids[at + 1], NEVER)
+        return ids
 
     def _kept_apart(self, left: bytes, right: bytes) -> bool:
         """Whether the merge list leaves these two neighbours as they are."""
-        return self.merge(left + right) == [left, right]
+        return self.merge(left + right) == [self.ids[left], self.ids[right]]
 
     def stream(self, data: Iterator[int]) -> Iterator[int]:
         """Token ids of one piece, given byte by byte, each as soon as it is final."""
@@ -120,32 +131,43 @@ class Encoder:
 
     def piece(self, piece: str) -> bytes:
         """The ids of one piece as little-endian unsigned 32-bit integers."""
-        found = self.known.get(piece)
+        found = self.known_pieces.get(piece)
         if found is None:
             data = piece.encode("utf-8", "surrogatepass")
             # A piece within the lookahead is complete before any of its tokens could be emitted.
-            tokens = [self.ids[t] for t in self.merge(data)] if len(data) <= self.lookahead else self.stream(iter(data))
-            found = array("I", tokens).tobytes()
-            if len(piece) <= 40:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[piece] = found
+            found = array("I", self.merge(data) if len(data) <= self.lookahead else self.stream(iter(data))).tobytes()
+            remember(self.known_pieces, piece, found)
         return found
 
+    def word(self, word: str) -> bytes:
+        """The ids of a space and the word, punctuation and all, that follows it."""
+        found = b"".join(map(self.piece, self.split.findall(" " + word)))
+        remember(self.known_words, word, found)
+        return found
+
+    def plain(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
+        first, *words = WORD_GAP.split(text)
+        found = list(map(self.known_words.get, words))
+        if None in found:
+            found = [self.word(w) if ids is None else ids for ids, w in zip(found, words)]
+        return b"".join([*map(self.piece, self.split.findall(first)), *found])
+
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; a special token's name in it becomes that token."""
         out, at = [], 0
         for match in self.specials.finditer(text):
-            out += map(self.piece, self.split.findall(text, at, match.start()))
-            out.append(self.special[match[0]].to_bytes(4, "little"))
+            out += self.plain(text[at : match.start()]), self.special[match[0]].to_bytes(4, "little")
             at = match.end()
-        rest = text[at:] if at else text
-        pieces = self.split.findall(rest)
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            found = [ids or self.piece(p) for ids, p in zip(found, pieces)]
-        out += found
-        return b"".join(out)
+        return b"".join([*out, self.plain(text[at:])])
+
+
+def remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
+    """Keeps the ids of a short text, and starts afresh once there are too many."""
+    if len(text) <= LONGEST:
+        if len(known) >= REMEMBERED:
+            known.clear()
+        known[text] = ids
 
 
 class Decoder:
