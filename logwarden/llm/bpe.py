@@ -34,7 +34,7 @@ ID = (1 << ID_BITS) - 1
 #: The number of two tokens that never merge.
 NEVER = 1 << 60
 #: Words and pieces whose tokens a worker remembers, and the longest it does.
-REMEMBERED, LONGEST = 1_000_000, 40
+REMEMBERED, LONGEST = 300_000, 40
 #: A space between a word and the next one.  A piece never reaches from before such a space to behind it.
 WORD_GAP = re.compile(r" (?=\S)")
 
