@@ -74,11 +74,12 @@ def _batch_tail(events: DataFrame, keep: int, order_cols: list[str]) -> DataFram
     """Per address, the times of its last ``keep`` batch events in event order (``ip, batch_times``)."""
     newest = Window.partitionBy("ip").orderBy(*[F.col(c).desc() for c in order_cols])
     # row_number() <= keep is planned as a per-partition top-k before the shuffle.
-    tail = _addressed(events).select("ip", *order_cols).withColumn("_r", F.row_number().over(newest)).filter(
+    cols = list(dict.fromkeys([*order_cols, "timestamp"]))
+    tail = _addressed(events).select("ip", *cols).withColumn("_r", F.row_number().over(newest)).filter(
         F.col("_r") <= keep
     )
-    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order_cols])))
-    return tail.groupBy("ip").agg(F.transform(ordered, lambda s: s[order_cols[0]]).alias("batch_times"))
+    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in cols])))
+    return tail.groupBy("ip").agg(F.transform(ordered, lambda s: s["timestamp"]).alias("batch_times"))
 
 
 def _last_n(arr: Column, n: int) -> Column:

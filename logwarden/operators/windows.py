@@ -17,7 +17,8 @@ pooled no-address group alone can hold half of all events.  Instead:
 3. Frames and prefix sums run per ``(ip, time bucket)``; each bucket also
    receives the previous ``window`` seconds as read-only context rows, and a
    tiny per-address window over bucket totals supplies the prefix offsets.
-   No task ever holds more than one address-bucket of per-second rows.
+   The frames of one task never hold more than one address-bucket of
+   per-second rows; the runs of step 2 hold one row per second of one user.
 4. The per-second features join back to the events on ``(ip, second)``.
 """
 
@@ -161,6 +162,7 @@ def window_features(
     window: int = config.WINDOW_SECONDS,
     pool_null_ip: bool = True,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    stage_grid: bool = True,
 ) -> DataFrame:
     """Add ``attempts_5min``, ``distinct_users_5min`` (exact) and ``avg_severity_5min``.
 
@@ -168,7 +170,7 @@ def window_features(
     column passes through.  With ``pool_null_ip=False`` events without an
     address get NULL features and enter no frame.
     """
-    feats = second_features(events, window, pool_null_ip, bucket_seconds)
+    feats = second_features(events, window, pool_null_ip, bucket_seconds, stage_grid=stage_grid)
     return _attach(events, feats, ["attempts_5min", "distinct_users_5min", "avg_severity_5min"])
 
 

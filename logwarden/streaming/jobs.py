@@ -1,10 +1,9 @@
-"""Structured Streaming forms of ingestion, history, window features and alerting.
+"""Structured Streaming forms of ingestion, per-address history and brute-force counters.
 
-The stateless stages (parse, normalise, clean, rules, fusion) are the batch
-operators applied unchanged to a streaming DataFrame.  Keyed state lives in
-Spark's state store and is checkpointed with the query, so a stopped query
-restarted on the same checkpoint neither loses nor repeats input.  File
-sinks are exactly-once for the same reason.
+The stateless stages (parse, normalise, clean) are the batch operators applied
+unchanged to a streaming DataFrame.  Progress is checkpointed with the query,
+and a repeated micro-batch replaces what it wrote before, so a stopped query
+restarted on the same checkpoint neither loses nor repeats input.
 
 Every ``start_*`` function starts a query and returns it; the caller decides
 the trigger (``available_now`` drains what is there and stops).
@@ -12,19 +11,13 @@ the trigger (``available_now`` drains what is there and stops).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwarden import config
-from logwarden.functions.columns import epoch_second, utc_date
-from logwarden.operators import alerts as A
-from logwarden.operators import features as FE
-from logwarden.operators import scoring as S
+from logwarden.operators import history as H
 from logwarden.plans import pipeline as PL
 from logwarden.sources import logs as SRC
 
@@ -52,9 +45,10 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool) -> DataStreamWr
     return w.trigger(availableNow=True) if available_now else w
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of Parquet files arriving in ``path``, read with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(path)
 
 
 # Ingestion -------------------------------------------------------------------------
@@ -81,9 +75,9 @@ def start_agent_ingest(records: DataFrame, out: str, checkpoint: str, available_
     return _writer(events, checkpoint, available_now).format("parquet").outputMode("append").start(out)
 
 
-# Per-address history state -----------------------------------------------------------
+# Per-address history ------------------------------------------------------------------
 
-HISTORY_OUT = T.StructType(
+ENRICHED_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
         T.StructField("ip", T.StringType()),
@@ -91,82 +85,52 @@ HISTORY_OUT = T.StructType(
         T.StructField("total_events_seen", T.LongType()),
     ]
 )
-HISTORY_STATE = T.StructType(
-    [
-        T.StructField("brute_force_count", T.LongType()),
-        T.StructField("has_counter", T.BooleanType()),
-        T.StructField("event_times", T.ArrayType(T.TimestampType())),
-        T.StructField("has_list", T.BooleanType()),
-    ]
-)
 
 
-def _history_step(keep: int, order_cols: list[str]):
-    def step(key, batches, state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order_cols, kind="stable")
-        if state.exists:
-            count, has_counter, times, has_list = state.get
-            times = list(times or [])
-        else:
-            first = pdf.iloc[0]
-            has_counter = not pd.isna(first["_prior_count"])
-            count = int(first["_prior_count"]) if has_counter else 0
-            prior_times = first["_prior_times"]
-            has_list = prior_times is not None and not (isinstance(prior_times, float) and np.isnan(prior_times))
-            times = list(prior_times) if has_list else []
-        bf = pdf["_bf"].to_numpy().astype(np.int64)
-        seen_before = np.minimum(keep, len(times) + np.arange(len(pdf)))
-        out = pd.DataFrame(
-            {
-                "line_id": pdf["line_id"].to_numpy(),
-                "ip": key[0],
-                "brute_force_store_count": count + np.cumsum(bf) - bf,
-                "total_events_seen": seen_before.astype(np.int64),
-            }
-        )
-        count += int(bf.sum())
-        has_counter = has_counter or bool(bf.any())
-        times = (times + list(pdf["timestamp"]))[-keep:]
-        state.update((count, has_counter, times, True))
-        yield out
+def start_history(
+    events: DataFrame,
+    prior: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    keep: int = config.HISTORY_LENGTH,
+    order_cols: tuple[str, ...] = ("received_at", "line_id"),
+) -> StreamingQuery:
+    """Enrich events with their address's history as it stood before them, and carry the history on.
 
-    return step
+    Each micro-batch takes its events in ``order_cols`` order, reads the
+    history that the one before it left (``prior`` for the first) and writes
+    ``out/events/batch=<id>`` and ``out/history/batch=<id>`` with the batch
+    operators.  A repeated micro-batch overwrites its own folders.  Folders of
+    the history older than the last two are no longer read.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = prior
+        if batch_id:
+            before = batch.sparkSession.read.schema(H.HISTORY_SCHEMA).parquet(f"{out}/history/batch={batch_id - 1}")
+        arrived = batch.select(*dict.fromkeys(["line_id", "ip", "timestamp", "tags", *order_cols])).persist()
+        enriched = H.enrich_with_history(before, arrived, keep, list(order_cols))
+        enriched.select(*ENRICHED_SCHEMA.names).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        after = H.update_ip_history(before, arrived, keep, list(order_cols))
+        after.write.mode("overwrite").parquet(f"{out}/history/batch={batch_id}")
+        arrived.unpersist()
 
-def history_stream(
-    events: DataFrame, prior: DataFrame, keep: int = config.HISTORY_LENGTH, order_cols: list[str] | None = None
-) -> DataFrame:
-    """Per event, the address's brute-force counter and retained-list length just before it.
+    return _writer(events, checkpoint, available_now).foreachBatch(write).start()
 
-    State per address is a counter and its last ``keep`` event times, seeded
-    from ``prior`` (a static history table) through a stream-static join and
-    carried across micro-batches; within a batch rows are taken in
-    ``order_cols`` order (arrival order by default).  Events without an
-    address bypass the state with NULL columns.
-    """
-    order_cols = order_cols or ["received_at", "line_id"]
-    seed = prior.select(
-        "ip", F.col("brute_force_count").alias("_prior_count"), F.col("event_times").alias("_prior_times")
-    )
-    bf = F.coalesce(F.array_contains(F.col("tags"), "brute_force"), F.lit(False)).cast("int")
-    addressed = events.filter(F.col("ip").isNotNull()).withColumn("_bf", bf)
-    keyed = addressed.select("line_id", "ip", "timestamp", "_bf", *[c for c in order_cols if c not in ("line_id", "timestamp")]).join(
-        seed, "ip", "left"
-    )
-    stateful = keyed.groupBy("ip").applyInPandasWithState(
-        _history_step(keep, order_cols), HISTORY_OUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    bypass = events.filter(F.col("ip").isNull()).select(
-        "line_id", "ip", F.lit(None).cast("long").alias("brute_force_store_count"), F.lit(None).cast("long").alias("total_events_seen")
-    )
-    return stateful.unionByName(bypass)
 
+def enriched_events(spark: SparkSession, out: str) -> DataFrame:
+    """The events that :func:`start_history` has enriched so far."""
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/events").select(*ENRICHED_SCHEMA.names)
 
-def start_history(
-    events: DataFrame, prior: DataFrame, out: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Append enriched events to ``out``; the per-address state survives restarts via ``checkpoint``."""
-    return _writer(history_stream(events, prior), checkpoint, available_now).format("parquet").outputMode("append").start(out)
+
+def current_history(spark: SparkSession, out: str) -> DataFrame:
+    """The history after the last micro-batch of :func:`start_history`."""
+    stored = spark.read.schema(T.StructType([*H.HISTORY_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(
+        f"{out}/history"
+    )
+    last = stored.agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(last), "batch").select(*H.HISTORY_SCHEMA.names)
 
 
 # Brute-force counters ---------------------------------------------------------------
@@ -203,172 +167,3 @@ def current_brute_force_counts(spark: SparkSession, out: str, prior: DataFrame)
             "brute_force_count"
         )
     )
-
-
-# Window features on a stream -----------------------------------------------------------
-
-_FEATURE_FIELDS = [
-    T.StructField("line_id", T.LongType()),
-    T.StructField("ip", T.StringType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("user", T.StringType()),
-    T.StructField("severity", T.LongType()),
-    T.StructField("attempts_5min", T.LongType()),
-    T.StructField("distinct_users_5min", T.LongType()),
-    T.StructField("avg_severity_5min", T.DoubleType()),
-]
-_BUFFERED = ["line_id", "timestamp", "user", "severity", "_sec", "_arr"]
-_PAYLOAD_TYPES = {"message": T.StringType(), "tags": T.ArrayType(T.StringType())}
-
-
-def _window_schemas(payload: list[str]) -> tuple[T.StructType, T.StructType]:
-    out = T.StructType([*_FEATURE_FIELDS, *[T.StructField(c, _PAYLOAD_TYPES[c]) for c in payload]])
-    types = {"line_id": T.LongType(), "timestamp": T.TimestampType(), "user": T.StringType(), "severity": T.LongType(),
-             "_sec": T.LongType(), "_arr": T.LongType(), "_done": T.BooleanType(), **_PAYLOAD_TYPES}
-    state = T.StructType([T.StructField(c, T.ArrayType(types[c])) for c in [*_BUFFERED, "_done", *payload]])
-    return out, state
-
-
-def _plain(values: list) -> list:
-    """State values as plain Python objects (arrays become lists)."""
-    return [v.tolist() if isinstance(v, np.ndarray) else v for v in values]
-
-
-def _window_step(window: int, lateness_ms: int, payload: list[str]):
-    """Keyed buffer: emit rows the arrival watermark has passed, with their event-time frame's features."""
-    cols = [*_BUFFERED, "_done", *payload]
-
-    def step(key, batches, state: GroupState):
-        frames = [b[[*_BUFFERED, *payload]] for b in batches]
-        buf = pd.DataFrame({c: s for c, s in zip(cols, state.get)}) if state.exists else None
-        new = pd.concat(frames, ignore_index=True) if frames else None
-        if new is not None and len(new):
-            new = new.assign(_done=False)[cols]
-            buf = new if buf is None or not len(buf) else pd.concat([buf, new], ignore_index=True)
-        if buf is None or not len(buf):
-            if state.exists:
-                state.remove()
-            return
-        wm = state.getCurrentWatermarkMs()
-        secs = buf["_sec"].to_numpy().astype(np.int64)
-        arrived = buf["_arr"].to_numpy().astype(np.int64)
-        done = buf["_done"].to_numpy().astype(bool)
-        ready = (arrived <= wm) & ~done
-        if ready.any():
-            users = buf["user"].to_numpy()
-            sev = buf["severity"].to_numpy().astype(float)
-            idx = np.flatnonzero(ready)
-            attempts, distinct, avg = [], [], []
-            for i in idx:
-                in_frame = (secs >= secs[i] - window) & (secs <= secs[i])
-                attempts.append(int(in_frame.sum()))
-                distinct.append(len({x for x in users[in_frame] if isinstance(x, str)}))
-                avg.append(float(sev[in_frame].mean()))
-            sel = buf.iloc[idx]
-            out = pd.DataFrame(
-                {
-                    "line_id": sel["line_id"].to_numpy(),
-                    "ip": key[0],
-                    "timestamp": sel["timestamp"].to_numpy(),
-                    "user": sel["user"].to_numpy(),
-                    "severity": sel["severity"].to_numpy(),
-                    "attempts_5min": attempts,
-                    "distinct_users_5min": distinct,
-                    "avg_severity_5min": avg,
-                }
-            )
-            for c in payload:
-                out[c] = sel[c].to_numpy()
-            yield out
-            done = done | ready
-            buf["_done"] = done
-        # Emitted rows stay as context while a row arriving now could still need them.
-        keep = ~done | (arrived >= wm - (window * 1000 + lateness_ms))
-        buf, done, arrived = buf[keep], done[keep], arrived[keep]
-        if len(buf):
-            state.update(tuple(_plain(buf[c].tolist()) for c in cols))
-            # Wake up as soon as the earliest pending row is complete; with none
-            # pending, once the kept context can no longer be needed.
-            horizon = arrived[~done].min() if (~done).any() else arrived.max() + window * 1000 + lateness_ms
-            state.setTimeoutTimestamp(int(horizon))
-        else:
-            state.remove()
-
-    return step
-
-
-def window_feature_stream(
-    events: DataFrame,
-    lateness_seconds: int = 600,
-    window: int = config.WINDOW_SECONDS,
-    arrival_col: str = "received_at",
-    payload: list[str] | None = None,
-) -> DataFrame:
-    """Trailing per-address window features of every event of a stream.
-
-    Events are buffered per address (no-address events pooled as one key).
-    Completeness is judged on arrival time: the watermark follows
-    ``arrival_col`` with ``lateness_seconds`` of slack, and an event is
-    emitted once the watermark passes its arrival, with its frame taken over
-    event seconds among the events buffered by then.  Event stamps can be
-    wrong (year-less December lines land in the future, unparsed lines carry
-    the run's clock), so they must not drive the watermark.  The result
-    equals the batch features for every event whose frame arrived within
-    the lateness.  ``payload`` columns (``message``, ``tags``) ride along.
-    """
-    payload = payload or []
-    out_schema, state_schema = _window_schemas(payload)
-    staged = events.withWatermark(arrival_col, f"{lateness_seconds} seconds").select(
-        "line_id", "ip", "timestamp", "user", F.col("severity").cast("long").alias("severity"),
-        epoch_second(F.col("timestamp")).alias("_sec"),
-        (F.unix_micros(F.col(arrival_col)) / 1000).cast("long").alias("_arr"),
-        F.col(arrival_col), *payload,
-    )
-    return staged.groupBy("ip").applyInPandasWithState(
-        _window_step(window, lateness_seconds * 1000, payload), out_schema, state_schema, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def start_window_features(events: DataFrame, out: str, checkpoint: str, available_now: bool = True, **kw) -> StreamingQuery:
-    """Append per-event window features of a stream to ``out``."""
-    return _writer(window_feature_stream(events, **kw), checkpoint, available_now).format("parquet").outputMode("append").start(out)
-
-
-# Live alerts -----------------------------------------------------------------------------
-
-
-def alert_stream(events: DataFrame, as_of=None, lateness_seconds: int = 600) -> DataFrame:
-    """Alert records of an event stream: window features, flags, rules and fusion (no model)."""
-    clock = config.as_of(as_of)
-    featured = window_feature_stream(events, lateness_seconds, payload=["message", "tags"])
-    flagged = FE.event_features(featured.withColumn("severity", F.col("severity").cast("int")))
-    return A.build_alerts(S.analyze_events(flagged, clock))
-
-
-def start_alerts(events: DataFrame, store: str, checkpoint: str, as_of=None, available_now: bool = True) -> StreamingQuery:
-    """Score the stream and append its alerts to the alert store, partitioned by event date."""
-    alerts = alert_stream(events, as_of).withColumn("event_date", utc_date(F.col("timestamp")))
-    return (
-        _writer(alerts, checkpoint, available_now)
-        .format("parquet")
-        .outputMode("append")
-        .partitionBy("event_date")
-        .start(store)
-    )
-
-
-def start_alert_counts(spark: SparkSession, store: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running alert count per risk level, read as a stream from the live alert store.
-
-    Each micro-batch rewrites the small per-level table at ``out`` (complete mode).
-    """
-    from logwarden.sources.sinks import ALERT_STORE_SCHEMA
-
-    alerts = spark.readStream.schema(ALERT_STORE_SCHEMA).parquet(store)
-    counts = alerts.groupBy("risk_level").agg(F.count(F.lit(1)).alias("alerts"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
-    return _writer(counts, checkpoint, available_now).outputMode("complete").foreachBatch(write).start()
