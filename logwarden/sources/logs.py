@@ -64,11 +64,14 @@ def parse_event_json(body: Column) -> Column:
 
     A text that is not a JSON object gives a struct of NULLs; missing fields
     and JSON null give NULL; a number in a string field keeps its JSON text;
-    a non-integer severity and non-array tags give NULL.
+    a non-integer severity and tags that are not an array of strings give NULL.
     """
     parsed = F.from_json(body, EVENT_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    is_object = F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
-    return F.when(is_object, parsed)
+    # Spark's parser stops at the end of the first object, so text behind it shows only in how the body ends.
+    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$"), F.lit(False))
+    tags_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.tags", "variant"))
+    only_strings = F.coalesce(tags_type.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(True))
+    return F.when(is_object, parsed.withField("tags", F.when(only_strings, parsed["tags"])))
 
 
 def read_events_json(records: DataFrame, body_col: str = "body") -> DataFrame:

@@ -75,3 +75,15 @@ def test_ingest_from_text_files(spark, scratch_dir):
     got = spark.read.schema(JSON_EVENT_SCHEMA).json(f"{scratch_dir}/events").collect()
     assert sorted(r["format"] for r in got) == ["AUTH_LOG", "RFC5424", "UNKNOWN"]
     assert len({r["line_id"] for r in got}) == 3
+
+
+def test_json_bodies_that_only_look_right(spark):
+    # Made-up bodies: mixed tags, and text behind the object.
+    bodies = [
+        '{"message":"m","tags":["a",5]}', '{"message":"m","tags":["a","b"]} \n', '{"message":"m","tags":[]}',
+        '{"message":"m"} trailing', '{"message":"m","tags":"a"}', "{'message':'m'}", None,
+    ]
+    df = spark.createDataFrame([*enumerate(bodies)], "record_id long, body string")
+    got = {r["record_id"]: (r["message"], r["tags"]) for r in read_events_json(df).collect()}
+    nothing = (None, None)
+    assert got == {0: ("m", None), 1: ("m", ["a", "b"]), 2: ("m", []), 3: nothing, 4: ("m", None), 5: nothing, 6: nothing}
