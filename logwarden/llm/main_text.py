@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,14 +36,18 @@ INLINE = frozenset(
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold something else than the article.
-ASIDE_TAGS = frozenset("nav footer aside form header menu dialog".split())
+ASIDE_TAGS = frozenset("nav footer aside header menu dialog".split())
 MAIN_TAGS = frozenset("article main".split())
+#: What an element without surrounding ones is in: no name, no article, nothing beside it, no form.
+OUTSIDE = ("", False, False, 0)
 #: Words in a class, id or role that say the same of any element.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header masthead"
     " footer sidebar aside complementary contentinfo widget related cookie cookies consent notice alert popup modal newsletter"
     " subscribe share social form login search comment comments reply replies respond discussion disqus".split()
 )
+#: Names that tell what the page has beside an element, not what the element is.
+LAYOUT = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "in_article", "in_aside")
@@ -112,20 +117,26 @@ def block_tree() -> Node:
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
-    """The blocks of a page in order: text, words, share of words in links, in an article, in something beside it."""
+    """The blocks of a page in order: text, words, share of words in links, in an article, in something beside it.
+
+    What surrounds the page's article is not beside it, whatever its name, and
+    neither is a form that holds at least half of the page's words.
+    """
     blocks: list[tuple[str, int, float, bool, bool]] = []
+    forms: list[int] = []  # for each block the outermost form around it, 0 for none
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in an article, beside it
-    in_link, at = False, 0
+    open_tags: list[tuple[str, bool, bool, int]] = []  # name, in an article, beside it, outermost form
+    in_link, marked, at = False, False, 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
             in_links = len(html.unescape(" ".join(linked)).split())
-            _, article, aside = open_tags[-1] if open_tags else ("", False, False)
+            _, article, aside, form = open_tags[-1] if open_tags else OUTSIDE
             blocks.append((text, words, min(1.0, in_links / words), article, aside))
+            forms.append(form)
         parts.clear()
         linked.clear()
 
@@ -145,31 +156,44 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             in_link = not tag[2]
         if name == "br":
             parts.append(" ")
-        elif name not in INLINE or (not tag[2] and _named(name, tag[4])):
+        elif name not in INLINE or (not tag[2] and _named(name, tag[4], bool(open_tags) and open_tags[-1][1])):
             end_block()
             if tag[2]:
                 _close(open_tags, name)
             elif name not in VOID:
-                _, article, aside = open_tags[-1] if open_tags else ("", False, False)
-                beside = (name in ASIDE_TAGS and not (name == "header" and article)) or _named(name, tag[4])
-                open_tags.append((name, article or name in MAIN_TAGS, aside or beside))
+                _, article, aside, form = open_tags[-1] if open_tags else OUTSIDE
+                if name == "main" or (name == "article" and not marked and ASIDE_TAGS.isdisjoint(t[0] for t in open_tags)):
+                    marked = True
+                    if not article:
+                        open_tags = [(t[0], *OUTSIDE[1:]) for t in open_tags]
+                        aside, form = False, 0
+                beside = (name in ASIDE_TAGS and not (name == "header" and article)) or _named(name, tag[4], article)
+                open_tags.append((name, article or name in MAIN_TAGS, aside or beside, form or (tag.end() if name == "form" else 0)))
         elif tag[2] and any(t[0] == name for t in open_tags):
             end_block()
             _close(open_tags, name)
     add(page[at:])
     end_block()
-    return blocks
+    held = Counter()
+    for block, form in zip(blocks, forms):
+        held[form] += block[1]
+    small = {form for form, words in held.items() if form and 2 * words < held.total()}
+    return [(*block[:4], block[4] or form in small) for block, form in zip(blocks, forms)]
 
 
-def _named(name: str, attributes: str) -> bool:
-    """Whether a class, id or role names something beside the article; of a whole page or article it tells the layout."""
+def _named(name: str, attributes: str, article: bool) -> bool:
+    """Whether a class, id or role names something beside the article.
+
+    Of a whole page or article it tells the layout, and a header in an article is the article's own.
+    """
     if "=" not in attributes or name in ("html", "body", "main", "article"):
         return False
     values = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", values))
+    words = set(re.split(r"[^a-z]+", LAYOUT.sub(" ", values)))
+    return not ASIDE_NAMES.isdisjoint(words - {"header"} if article else words)
 
 
-def _close(open_tags: list[tuple[str, bool, bool]], name: str) -> None:
+def _close(open_tags: list[tuple[str, bool, bool, int]], name: str) -> None:
     """Closes the innermost open element of that name and all within it; a stray end tag closes nothing."""
     for i in range(len(open_tags) - 1, -1, -1):
         if open_tags[i][0] == name:
