@@ -67,6 +67,8 @@ LABELLED = np.array(
         (9, 0.0, 8, 0.0, 60, 0.0, 1, 0, 1), (1, 0.0, 60, 0.0, 1, 0.0, 1, 0, 1), (1, 0.0, 1, 0.0, 9, 0.0, 1, 0, 1),
         (80, 0.1, 1, 0.0, 50, 0.0, 1, 0, 1), (2, 1.0, 50, 0.0, 40, 0.0, 1, 0, 1), (30, 0.9, 40, 0.0, 2, 0.0, 1, 0, 1),
         (5, 0.0, 2, 1.0, 3, 1.0, 1, 0, 1), (120, 0.0, 90, 0.0, 9, 0.0, 1, 0, 1),
+        # short ones of marked articles before a list of links
+        (12, 0.0, 45, 0.0, 3, 1.0, 1, 0, 1), (2, 0.0, 0, 0.0, 2, 1.0, 1, 0, 1),
         # paragraphs of pages that mark nothing
         (60, 0.0, 9, 0.0, 70, 0.0, 0, 0, 1), (45, 0.1, 50, 0.0, 40, 0.0, 0, 0, 1), (30, 0.0, 3, 1.0, 55, 0.0, 0, 0, 1),
         (90, 0.2, 80, 0.1, 4, 0.5, 0, 0, 1), (25, 0.0, 40, 0.0, 2, 1.0, 0, 0, 1), (12, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1),
