@@ -2,7 +2,8 @@
 
 Keys and passwords drawn at random look random; words, names and paths do not.
 Every long unbroken token is tested against the alphabet of the encoding it
-seems to use (decimal, hexadecimal, lower case and digits, or base64):
+seems to use (decimal, hexadecimal, base32, letters of one case and digits, or
+base64):
 
 * chi-squared: are the alphabet's characters used evenly?
 * runs: does the text change between the alphabet's halves as often as chance would?
@@ -53,6 +54,9 @@ ENCODINGS = (
     ("decimal", "^[0-9]+$", "0123456789"),
     ("hexadecimal", "^[0-9a-f]+$", "0123456789abcdef"),
     ("base36", "^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("upper-case hexadecimal", "^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("upper-case base36", "^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base64", "^.+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 )
 
