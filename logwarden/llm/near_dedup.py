@@ -2,12 +2,12 @@
 
 Texts with the same set of shingles are one class from the start, so a text
 copied a million times is compared once.  Classes that agree on a band of their
-signatures share a bucket; a bucket of n classes yields n - 1 candidate pairs,
-each class with the bucket's hub, never all pairs.  Since two classes may be
-close to each other but not to the hub, buckets of three or more are refined by
-the bands that follow, where a few close classes remain, and each of these
-smaller buckets gives two more hubs.  Every candidate pair is decided on the
-full shingle sets of the two texts; links are grouped into connected components.
+signatures share a bucket.  At first each bucket compares its classes with a
+single one, its hub; most near copies are linked by that.  Where a bucket still
+holds classes of different components, further classes become hubs, more in
+each round, until every two classes that share a bucket are in one component or
+have been compared.  Every pair is decided on the full shingle sets of the two
+texts; links are grouped into connected components.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from logwarden.llm.superminhash import band_hashes, shingle_set, signature
 from logwarden.llm.tables import numbered, read_table, rows_of, text_of
 from logwarden.session import materialize
 
-#: Signature slots in a band, and how many bands in a row refine a bucket.
-BAND_ROWS, DEEPEST = 4, 4
+#: Signature slots in a band.
+BAND_ROWS = 4
+#: How many times more hubs a bucket may have in each round, and how many of its classes one task compares with them.
+MORE_HUBS, TASK_CLASSES = 64, 1000
 
 
 def bands_needed(percent: int, missed: float = 1e-6) -> int:
@@ -53,28 +55,54 @@ def sign_texts(texts: DataFrame, words: int, bands: int) -> DataFrame:
     )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` of classes (``class_id, copies, bands``) that a bucket brings together."""
-    shared = classes.select("class_id", "copies", F.posexplode("bands").alias("band", "value"))
-    hubs = (
-        shared.groupBy("band", "value")
-        .agg(F.count("*").alias("size"), F.max(F.struct("copies", "class_id")).alias("hub"))
-        .filter(F.col("size") > 1)
-        .select("band", "value", "size", F.col("hub.class_id").alias("hub"))
+def open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``members`` (``bucket, class_id, n_shingles``) of buckets that hold several components.
+
+    Adds each class's ``root``, the bucket's ``size`` and ``main``, the root of most of its classes.
+    """
+    placed = members.join(roots, F.col("class_id") == F.col("node"), "left").select(
+        "bucket", "class_id", "n_shingles", F.coalesce("root", "class_id").alias("root")
     )
-    met = materialize(shared.drop("copies").join(hubs, ["band", "value"]).select("class_id", "band", "size", "hub"), "near-buckets")
-
-    crowded = met.filter(F.col("size") > 2).select("class_id", "band").join(classes.select("class_id", "bands"), "class_id")
-    run = lambda depth: F.expr(f"xxhash64(band, {depth}, slice(concat(bands, bands), band + 1, {depth}))")
-    refined = crowded.select("class_id", F.explode(F.array(*[run(d) for d in range(2, DEEPEST + 1)])).alias("key"))
-    mixed = F.struct(F.xxhash64("key", "class_id").alias("mix"), F.col("class_id"))
-    ends = refined.groupBy("key").agg(F.min(mixed).alias("first"), F.max(mixed).alias("last"))
-    ends = ends.filter(F.col("first") != F.col("last")).select("key", F.array("first.class_id", "last.class_id").alias("hubs"))
-    more = refined.join(ends, "key").select("class_id", F.explode("hubs").alias("hub"))
+    several = (
+        placed.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("size"), F.count("*").alias("components"), F.max(F.struct("n", "root")).alias("most"))
+        .filter(F.col("components") > 1)
+        .select("bucket", "size", F.col("most.root").alias("main"))
+    )
+    return placed.join(several, "bucket")
+
+
+def pick_hubs(met: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` classes of each open bucket, none of its main component: of any two components one is not the main one."""
+    mix = F.xxhash64("class_id")
     return (
-        met.select("class_id", "hub")
-        .unionByName(more)
-        .filter(F.col("class_id") != F.col("hub"))
+        met.filter(F.col("root") != F.col("main"))
+        .groupBy("bucket", F.pmod(mix, F.lit(most)).alias("place"))
+        .agg(F.min(F.struct(mix.alias("mix"), "class_id", "n_shingles", "root", "size")).alias("hub"))
+        .select("bucket", "hub.*")
+    )
+
+
+def hub_pairs(met: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of a hub and a class of another component in its bucket.
+
+    Sets whose sizes alone rule out that they are ``percent`` similar make no pair.
+    """
+    parts = F.floor(F.col("size") / TASK_CLASSES)
+    others = met.select("bucket", F.pmod(F.xxhash64("class_id"), parts + 1).alias("part"), "class_id", "n_shingles", "root")
+    centres = hubs.select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"),
+        F.col("class_id").alias("hub"),
+        F.col("n_shingles").alias("hub_shingles"),
+        F.col("root").alias("hub_root"),
+    )
+    fits = 100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles")
+    return (
+        others.join(centres, ["bucket", "part"])
+        .filter((F.col("root") != F.col("hub_root")) & fits)
         .select(F.greatest("class_id", "hub").alias("a"), F.least("class_id", "hub").alias("b"))
         .distinct()
     )
@@ -85,11 +113,12 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep, known = [], (None, None)
+            keep, known = [], {}
             for a, b, text_a, text_b in batch[["a", "b", "text_a", "text_b"]].itertuples(index=False):
-                if known[0] != b:
-                    known = (b, shingle_set(text_b, words))
-                one, other = shingle_set(text_a, words), known[1]
+                for row_no, text in ((a, text_a), (b, text_b)):
+                    if row_no not in known:
+                        known[row_no] = shingle_set(text, words)
+                one, other = known[a], known[b]
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]
@@ -101,6 +130,27 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(decide, "a long, b long")
 
 
+def linked_classes(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, root`` for every class that links lead from to a smaller one."""
+    members = classes.select("class_id", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("bucket"), "class_id", "n_shingles"
+    )
+    roots = classes.select(F.col("class_id").alias("node"), F.col("class_id").alias("root")).limit(0)
+    decided, most = roots.toDF("a", "b"), 1
+    while True:
+        met = materialize(open_buckets(members, roots), "near-buckets")
+        if met.isEmpty():
+            return roots
+        hubs = materialize(pick_hubs(met, most), "near-hubs")
+        pairs = materialize(hub_pairs(met, hubs, percent).join(decided, ["a", "b"], "left_anti"), "near-pairs")
+        links = materialize(linked_pairs(pairs, texts, words, percent), "near-links")
+        if not links.isEmpty():
+            roots = connected(links.unionByName(roots.toDF("a", "b")))
+        # A hub has been compared with its whole bucket, so the others go on without it.
+        members = met.join(hubs, ["bucket", "class_id"], "left_anti").select("bucket", "class_id", "n_shingles")
+        decided, most = decided.unionByName(pairs), most * MORE_HUBS
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -128,13 +178,12 @@ def group_texts(texts: DataFrame, words: int, percent: int) -> DataFrame:
         .agg(
             F.min("row_no").alias("class_id"),
             F.min("doc_id").alias("least_id"),
-            F.count("*").alias("copies"),
+            F.first("n_shingles").alias("n_shingles"),
             F.first("bands").alias("bands"),
         ),
         "near-classes",
     )
-    pairs = materialize(candidate_pairs(classes), "near-pairs")
-    roots = connected(linked_pairs(pairs, texts, words, percent))
+    roots = linked_classes(classes, texts, words, percent)
     rooted = classes.select("shingles_digest", "class_id", "least_id").join(roots, F.col("class_id") == F.col("node"), "left")
     rooted = rooted.select("shingles_digest", "least_id", F.coalesce("root", "class_id").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))

@@ -90,6 +90,20 @@ def test_near_copies(docs, words, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_links_inside_a_family_of_similar_texts(spark):
+    """Made-up texts from one template: most are just too different, so few links lead through any one text."""
+    draw, rows = random.Random(0), []
+    for i in range(200):
+        text = [f"w{k}" for k in range(200)]
+        for k in draw.sample(range(200), 4):
+            text[k] = f"e{i}"
+        rows.append((i, " ".join(text)))
+    expected, root, _ = components(rows, 3, 85)
+    assert 100 < len(set(root)) < 200
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), words=3, percent=85).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+
+
 def test_one_document_of_each_near_group_stays(docs):
     _, root, sets = components(sample_texts(), 5, 80)
     kept = without_near_copies(docs)
