@@ -43,13 +43,14 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 500,
     """Fits the network on the columns ``text`` and ``lang`` of a bounded sample.
 
     The sample is the first ``characters`` of up to ``documents_per_language``
-    texts of each language, picked by a hash of the text.  Rows without text or
+    different texts of each language, picked by a hash of the text.  Rows without text or
     language take no part.  Without any labelled row the model knows no language.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sample = (
         labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
         .select("lang", F.substring("text", 1, characters).alias("text"))
+        .distinct()
         .withColumn("nth", F.row_number().over(order))
         .filter(F.col("nth") <= documents_per_language)
         .select("lang", "text")
