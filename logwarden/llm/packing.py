@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logwarden.llm.tables import read_table, text_of
 from logwarden.llm.vocabulary import PIECES, default_file, load_vocabulary
@@ -40,6 +41,25 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=v.ids, special_tokens=v.special)
 
 
+@lru_cache(maxsize=4)
+def _patient_tokenizer(path: str, special: bool) -> Tokenizer:
+    slow = Tokenizer.from_file(path)
+    slow.encode_special_tokens = not special
+    return slow
+
+
+def token_ids(path: str, text: str, special: bool = True) -> np.ndarray:
+    """The text's ids; without ``special``, the strings of special tokens are plain text.
+
+    The fast encoder gives up on white space of about a million characters;
+    such a text goes through the tokenizers library, which gives the same ids.
+    """
+    try:
+        return tokenizer(path).encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+    except ValueError:
+        return np.array(_patient_tokenizer(path, special).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The dearest multiset of sizes that fits the capacity, by dynamic programming over the room used."""
     value, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -170,12 +190,11 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int, id_col:
     """Token pieces of every document: full ones and a remainder, numbered per task and length."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(vocabulary_file).encode_to_numpy
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text, allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(vocabulary_file, text), END).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     rows.append((doc_id, start, len(piece), piece.tobytes(), len(ids), task, seen[len(piece)]))
