@@ -14,7 +14,7 @@ beyond what chance would give.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -85,7 +85,7 @@ def _chunks(data: np.ndarray, starts: np.ndarray, context: int) -> Iterator[tupl
         yield first, end, low, entropy_levels(data[low : high + WINDOW - 1]), inside
 
 
-def _slices(texts: pd.Series) -> Iterator[list[str]]:
+def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
     """The texts in lists of about a chunk, or alone."""
     held, size = [], 0
     for text in texts:
@@ -151,8 +151,8 @@ def _hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def fingerprint_texts(texts: list[str], ranks: np.ndarray) -> list[str]:
-    """The chained filters of each text as base64."""
+def _chained(texts: list[str], ranks: np.ndarray) -> list[str]:
+    """The chained filters of each text as base64; none is empty."""
     data, starts = _joined(texts)
     at = _features(data, starts, ranks)
     doc, hashed = np.searchsorted(starts, at, "right") - 1, _hashes(data, at)
@@ -172,6 +172,16 @@ def fingerprint_texts(texts: list[str], ranks: np.ndarray) -> list[str]:
     return [base64.b64encode(packed[a : a + n].tobytes()).decode() for a, n in zip(first, filters)]
 
 
+def fingerprint_texts(texts: Iterable[str], ranks: list[int]) -> list[str]:
+    """The fingerprints of :func:`fingerprint` for plain texts, for use inside a task."""
+    ranking, found = np.array(ranks, np.int32), []
+    for some in _slices(texts):
+        whole = [text for text in some if text]
+        made = iter(_chained(whole, ranking) if whole else [])
+        found += [next(made) if text else "" for text in some]
+    return found
+
+
 def fingerprint(text: Column, ranks: list[int]) -> Column:
     """The fingerprint of a text column under the ranking of :func:`entropy_ranks`.
 
@@ -179,15 +189,10 @@ def fingerprint(text: Column, ranks: list[int]) -> Column:
     one; every other text has at least one feature.  The length grows with the
     text: one filter for every 160 features.
     """
-    ranking = np.array(ranks, np.int32)
 
     @F.pandas_udf("string")
     def fingerprints(column: pd.Series) -> pd.Series:
-        found = []
-        for texts in _slices(column.fillna("")):
-            some = iter(fingerprint_texts([t for t in texts if t], ranking) if any(texts) else [])
-            found += [next(some) if t else "" for t in texts]
-        return pd.Series(found, dtype=object)
+        return pd.Series(fingerprint_texts(column.fillna(""), ranks), dtype=object)
 
     return fingerprints(text)
 

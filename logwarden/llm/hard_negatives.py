@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from logwarden.session import materialize
 
 #: Codes of each half, and rows that the codebooks are fitted on.
-CODES, FITTED_ROWS = 16, 10_000
+CODES, FITTED_ROWS = 8, 10_000
 #: Rows of an index block and of an anchor block.
-BLOCK_ROWS, ANCHOR_ROWS = 4096, 256
-#: Rows scored at once while cells are visited.
+BLOCK_ROWS, ANCHOR_ROWS = 16_384, 1024
+#: Rows visited before a search first asks whether it may end; then twice as many each time.
 READ = 512
 
 Codebooks = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -145,32 +145,40 @@ class Block:
         self.matrix, self.starts = number(row.matrix).reshape(-1, row.width), number(row.starts)
         self.books = _books(codebooks, row.width)
         self.radii = np.split(number(row.radii, "<f8"), [len(self.books[0])])
+        self.largest, self.matrices = int(np.abs(self.matrix).max()), {}
+
+    def exact(self, query: np.ndarray) -> np.ndarray:
+        """The matrix in the smallest type whose products with the query are exact."""
+        reach = int(np.abs(query).sum()) * self.largest
+        kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
+        if kind not in self.matrices:
+            self.matrices[kind] = self.matrix.astype(kind)
+        return self.matrices[kind]
 
     def visit(self, query: np.ndarray, least: Callable[[np.ndarray, np.ndarray], float]) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores of rows, cell by cell, until no other row scores ``least(places, scores)`` or more."""
         half = len(query) // 2
         # Sums of floats may be off by far less than the 0.5 between a bound and the next whole score.
-        bounds = [q @ book.T + np.linalg.norm(q) * radius + 0.25 for q, book, radius in zip((query[:half], query[half:]), self.books, self.radii)]
-        places, scores, waiting, held = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        bounds = [book @ q + np.linalg.norm(q) * radius + 0.25 for q, book, radius in zip((query[:half], query[half:]), self.books, self.radii)]
+        matrix, starts = self.exact(query), self.starts.tolist()
+        query, spans, products, read, ask = query.astype(matrix.dtype), [], [], 0, READ
 
-        def read() -> None:
-            nonlocal places, scores, waiting, held
-            step = np.concatenate([np.zeros(0, np.int64), *waiting])
-            places, scores = np.append(places, step), np.append(scores, self.matrix[step] @ query)
-            waiting, held = [], 0
+        def so_far() -> tuple[np.ndarray, np.ndarray]:
+            return np.concatenate([np.arange(a, b) for a, b in spans]), np.concatenate(products).astype(np.int64)
 
         for bound, i, j in cells_by_bound(*bounds):
-            if held >= READ:
-                read()
-            if not held and len(scores) and bound < least(places, scores):
-                break
             cell = i * len(self.books[1]) + j
-            start, end = self.starts[cell], self.starts[cell + 1]
-            if end > start:
-                waiting.append(np.arange(start, end))
-                held += end - start
-        read()
-        return places, scores
+            start, end = starts[cell], starts[cell + 1]
+            if end == start:
+                continue
+            if read >= ask:
+                if bound < least(*so_far()):
+                    break
+                ask = 2 * read
+            spans.append((start, end))
+            products.append(matrix[start:end] @ query)
+            read += end - start
+        return so_far()
 
     def best(self, places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the k best of some rows, ties by id."""
