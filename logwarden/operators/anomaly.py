@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from logwarden import config
 from logwarden.session import materialize
-from logwarden.functions.columns import round_half_up
+from logwarden.functions.columns import round_half_up, utc_date
 
 EULER_GAMMA = 0.5772156649
 
@@ -381,3 +381,39 @@ def score_or_default(df: DataFrame, model: AnomalyModel | None, features_col: st
     if model is None:
         return df.withColumns({"anomaly_score": F.lit(0.0), "is_anomaly": F.lit(False)})
     return model.score(df, features_col)
+
+
+def score_drift(vectors: DataFrame, model: AnomalyModel | None) -> DataFrame:
+    """Events, flagged events and their share per UTC day; a rising share says that the model needs retraining.
+
+    ``vectors`` holds ``timestamp`` and ``features``.  Without a model nothing is flagged.
+    """
+    scored = score_or_default(vectors, model)
+    flagged = F.count_if("is_anomaly")
+    return scored.groupBy(utc_date(F.col("timestamp")).alias("event_date")).agg(
+        F.count("*").alias("events"), flagged.alias("flagged"), (flagged / F.count("*")).alias("flagged_share")
+    )
+
+
+def explain_anomalies(vectors: DataFrame, model: AnomalyModel | None, id_col: str = "line_id", names: list[str] | None = None) -> DataFrame:
+    """Each flagged event with the feature whose training mean would make it most normal.
+
+    Returns the id, ``anomaly_score``, ``main_feature`` and ``score_without``, the
+    score with that feature at its mean.  Ties go to the first feature.  Only
+    flagged events are scored again.  Without a model there are no rows.
+    """
+    names = names or config.FEATURE_NAMES
+    flagged = score_or_default(vectors, model).filter("is_anomaly").select(id_col, "anomaly_score", "features")
+    if model is None:
+        return flagged.select(id_col, "anomaly_score", F.lit("").alias("main_feature"), F.col("anomaly_score").alias("score_without"))
+    means = F.array(*[F.lit(m) for m in model.means])
+    replaced = F.transform("features", lambda x, at: F.struct(at.alias("at"), F.transform("features", lambda y, i: F.when(i == at, F.get(means, i)).otherwise(y)).alias("without")))
+    variants = materialize(flagged, "flagged").select(id_col, "anomaly_score", F.inline(replaced))
+    rescored = model.score(variants.withColumnRenamed("anomaly_score", "before"), "without")
+    best = F.max(F.struct(F.col("anomaly_score").alias("score"), (-F.col("at")).alias("at"))).alias("best")
+    return rescored.groupBy(id_col, F.col("before").alias("anomaly_score")).agg(best).select(
+        id_col,
+        "anomaly_score",
+        F.get(F.array(*map(F.lit, names)), -F.col("best.at")).alias("main_feature"),
+        F.col("best.score").alias("score_without"),
+    )

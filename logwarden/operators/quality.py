@@ -14,7 +14,7 @@ from logwarden.functions.columns import iso_to_timestamp, strip_ws
 from logwarden.functions.frames import fenced
 from logwarden.operators.normalize import iso_timestamp_text
 from logwarden.operators.parse import parse_logs
-from logwarden.sources.logs import parse_event_json
+from logwarden.sources.logs import parse_event_bodies
 
 # Reason of a raw line that yields no event, in the order they are tested.
 LINE_REASONS = ["blank", "unparsed", "bad_timestamp"]
@@ -61,12 +61,10 @@ def rejected_agent_events(records: DataFrame, body_col: str = "body") -> DataFra
 
     Other columns and the body pass through unchanged.
     """
-    body = F.col(body_col)
-    ev = parse_event_json(body)
-    is_object = F.json_object_keys(body).isNotNull()
+    judged = parse_event_bodies(records, body_col, "_event_")
     reason = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
-        .when(ev["message"].isNull(), F.lit("no_message"))
-        .when(iso_to_timestamp(ev["timestamp"]).isNull(), F.lit("bad_timestamp"))
+        F.when(~F.col("_event_is_event"), F.lit("malformed"))
+        .when(F.col("_event_message").isNull(), F.lit("no_message"))
+        .when(iso_to_timestamp(F.col("_event_timestamp")).isNull(), F.lit("bad_timestamp"))
     )
-    return fenced(records.withColumn("reason", reason)).filter(F.col("reason").isNotNull())
+    return fenced(judged.select(*records.columns, reason.alias("reason"))).filter(F.col("reason").isNotNull())

@@ -49,3 +49,20 @@ def value_rarity(df: DataFrame, value_col: str, digits: int = 4) -> DataFrame:
         F.col("events").cast("long").alias("events"),
         round_half_up(F.lit(1.0) - F.col("events") / total, digits).alias("rarity"),
     )
+
+
+def message_templates(events: DataFrame) -> DataFrame:
+    """Messages grouped by template: each part with a digit becomes ``<*>``, white space a single space.
+
+    ``events`` holds ``message, tags, hostname, timestamp``.  One row per template
+    with its events, those no tag covers, distinct hosts, first and last time.
+    """
+    part = r"[^\p{IsWhite_Space}0-9]*+[0-9]\P{IsWhite_Space}*+"
+    words = F.regexp_replace(F.regexp_replace("message", part, "<*>"), r"\p{IsWhite_Space}+", " ")
+    return events.groupBy(F.trim(words).alias("template")).agg(
+        F.count("*").alias("events"),
+        F.count_if(F.size("tags") == 0).alias("untagged_events"),
+        F.count_distinct("hostname").alias("hosts"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

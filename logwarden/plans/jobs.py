@@ -147,6 +147,37 @@ def run_detection(lines: DataFrame, store: str, as_of=None) -> None:
     SK.write_alerts(alerts, store)
 
 
+def run_model_detection(lines: DataFrame, model_dir: str, store: str, as_of=None) -> None:
+    """End-to-end batch detection with the model saved under ``model_dir``: alerts of rules and model appended to ``store``.
+
+    Nothing is trained.  If the model's tables are missing, the alerts are those
+    of :func:`run_detection`, with an anomaly score of 0.
+    """
+    clock = config.as_of(as_of)
+    cols = ["line_id", "ip", "user", "severity", "timestamp", "tags", "message"]
+    events = materialize(N.clean_logs(PL.normalized_lines(lines, clock).select(*cols)), "events")
+    verdicts = score_with_model(PL.featured_events(events), M.load_model(lines.sparkSession, model_dir))
+    alerts = verdicts.filter("alert").withColumn("mitre_tags", F.transform("sigma_alerts", lambda h: h["mitre"]))
+    SK.write_alerts(alerts.select(*SK.MODEL_ALERT_SCHEMA.names), store)
+
+
+def run_joint_detection(events: DataFrame, store: str) -> None:
+    """Rule hits over events of several sources together, appended to ``store``.
+
+    ``events`` are cleaned events with ``source`` and ``event_id``.  Frames and
+    groups hold all sources, so attempts spread over them add up.
+    """
+    featured = PL.featured_events(events.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))))
+    scored = S.classify_risk(S.fuse_scores(R.apply_rules(featured))).filter(F.size("sigma_alerts") > 0)
+    SK.write_alerts(
+        scored.select(
+            "source", "event_id", "timestamp", "hostname", "ip", "user", "message", "attempts_5min", "risk_level", "final_score",
+            F.transform("sigma_alerts", lambda h: h["mitre"]).alias("mitre_tags"),
+        ),
+        store,
+    )
+
+
 def detect_alerts_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The detection job: alerts it appends to a fresh store."""
     store = new_output_dir(spark, "alert-store")

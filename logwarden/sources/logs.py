@@ -59,19 +59,47 @@ def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     return df.repartition(partitions, key) if partitions else df
 
 
-def parse_event_json(body: Column) -> Column:
-    """Decode one JSON text into the 13-field event struct.
-
-    A text that is not a JSON object gives a struct of NULLs; missing fields
-    and JSON null give NULL; a number in a string field keeps its JSON text;
-    a non-integer severity and tags that are not an array of strings give NULL.
+#: Closes a body for parsing: only a body that is one whole JSON value leaves this field readable.
+_END = "body ends here"
+_PARSED = T.StructType([T.StructField("body", EVENT_SCHEMA), T.StructField(_END, T.IntegerType())])
+#: A number with a fraction or an exponent where a field's value may stand.
+_DECIMAL = r'"\s*:\s*-?[0-9]+[.eE]'
+#: Everything up to a number outside strings, and the number.
+_NUMBER = r"""(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+
+
+def parse_event_bodies(records: DataFrame, body_col: str = "body", prefix: str = "") -> DataFrame:
+    """Add ``is_event`` and the 13 event fields of each JSON text, each name after ``prefix``.
+
+    A text that is not one JSON object is no event and has NULL fields.  Missing
+    fields and JSON null give NULL; a number in a string field keeps its text,
+    so ``1.50`` stays ``1.50``; a non-integer severity and tags that are not an
+    array of strings give NULL.
+
+    Each text is parsed once, behind a generator that keeps the optimiser from
+    repeating the parse for every field.  Only texts with a decimal number, which
+    the parser would rewrite, and tags that look like other values than strings
+    are read a second time.
     """
-    parsed = F.from_json(body, EVENT_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    # Spark's parser stops at the end of the first object, so text behind it shows only in how the body ends.
-    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$"), F.lit(False))
-    tags_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.tags", "variant"))
-    only_strings = F.coalesce(tags_type.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(True))
-    return F.when(is_object, parsed.withField("tags", F.when(only_strings, parsed["tags"])))
+    body, options = F.col(body_col), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    closed = lambda text: F.from_json(F.concat(F.lit('{"body":'), text, F.lit(f',"{_END}":1}}')), _PARSED, options)
+    quoted = F.when(body.rlike(_DECIMAL), closed(F.regexp_replace(body, _NUMBER, '$1"$2"')))
+    once = F.explode(F.array(F.struct(closed(body).alias("whole"), quoted["body"].alias("quoted"))))
+    whole, exact = F.col("_parsed.whole"), F.col("_parsed.quoted")
+    event, is_event = whole["body"], whole["body"].isNotNull() & whole[_END].isNotNull()
+
+    def field(name: str, kind: T.DataType) -> Column:
+        if name == "tags":
+            other = F.exists(event[name], lambda tag: tag.rlike(r"^(-?[0-9]|true$|false$|[\[{])"))
+            found = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.tags", "variant"))
+            return F.when(~F.coalesce(other, F.lit(False)) | (found == "ARRAY<STRING>"), event[name])
+        if isinstance(kind, T.StringType):
+            return F.when(exact[name].rlike(r"^-?[0-9]+[.eE]"), exact[name]).otherwise(event[name])
+        return event[name]
+
+    fields = [F.when(is_event, field(name, kind)).alias(prefix + name) for name, kind in EVENT_FIELDS]
+    parsed = records.select(*records.columns, once.alias("_parsed"))
+    return parsed.select(*records.columns, F.coalesce(is_event, F.lit(False)).alias(prefix + "is_event"), *fields)
 
 
 def read_events_json(records: DataFrame, body_col: str = "body") -> DataFrame:
@@ -80,9 +108,9 @@ def read_events_json(records: DataFrame, body_col: str = "body") -> DataFrame:
     Other input columns (record id, shipping time) pass through; the body
     column is replaced by the fields.  Malformed bodies give rows of NULLs.
     """
-    ev = parse_event_json(F.col(body_col)).alias("_ev")
     keep = [c for c in records.columns if c != body_col]
-    return records.select(*keep, ev).select(*keep, *[F.col(f"_ev.{c}").alias(c) for c in EVENT_COLUMNS])
+    parsed = parse_event_bodies(records, body_col, "_event_")
+    return parsed.select(*keep, *[F.col(f"_event_{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def read_events_json_files(spark: SparkSession, path: str) -> DataFrame:

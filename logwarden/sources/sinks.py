@@ -12,6 +12,8 @@ from logwarden.operators.alerts import ALERT_SCHEMA, alert_statistics
 
 ALERT_STORE_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 
+MODEL_ALERT_SCHEMA = T.StructType([*ALERT_SCHEMA.fields[:5], T.StructField("anomaly_score", T.DoubleType()), *ALERT_SCHEMA.fields[5:]])
+
 
 def write_events_json(events: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write events as JSON lines, one object per event, NULL fields as explicit ``null``.
@@ -42,6 +44,11 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ALERT_STORE_SCHEMA).parquet(path)
 
 
+def read_model_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """A store of alerts that carry the model's anomaly score, read with its declared schema."""
+    return spark.read.schema(T.StructType([*MODEL_ALERT_SCHEMA.fields, ALERT_STORE_SCHEMA["event_date"]])).parquet(path)
+
+
 def report(alerts: DataFrame, as_of=None, limit: int = config.REPORT_ALERT_LIMIT, id_col: str = "line_id") -> DataFrame:
     """One-row report: generation time, dashboard statistics and the newest ``limit`` alerts."""
     clock = config.as_of(as_of)
