@@ -127,4 +127,4 @@ def detect_alerts_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     events = lines.withColumn("source", F.lit("syslog")).unionByName(records.withColumn("source", F.lit("agent")))
     store = new_output_dir(spark, "alert-store")
     J.run_joint_detection(materialize(events, "events"), store)
-    return spark.read.parquet(store).drop("event_date")
+    return spark.read.parquet(store).drop("run", "event_date")

@@ -26,6 +26,7 @@ from logwarden.operators import scoring as S
 from logwarden.plans import pipeline as PL
 from logwarden.plans.queries import AS_OF, EVENT_OUT, _cleaned, _events, _featured, _history, _lines, _normalized, _table
 from logwarden.session import input_partitions, materialize, new_output_dir
+from logwarden.sources import history_store as HS
 from logwarden.sources import logs as SRC
 from logwarden.sources import sinks as SK
 
@@ -135,16 +136,17 @@ def write_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return SK.read_alerts(spark, out)
 
 
-def run_detection(lines: DataFrame, store: str, as_of=None) -> None:
+def run_detection(lines: DataFrame, store: str, as_of=None, run: str | None = None) -> None:
     """End-to-end batch detection without a model: raw lines to alerts appended to ``store``.
 
-    Window features are computed over all cleaned events before any filter.
+    Window features are computed over all cleaned events before any filter.  A
+    job that names its ``run`` can be repeated without storing alerts twice.
     """
     clock = config.as_of(as_of)
     cols = ["line_id", "ip", "user", "severity", "timestamp", "tags", "message"]
     events = materialize(N.clean_logs(PL.normalized_lines(lines, clock).select(*cols)), "events")
     alerts = A.build_alerts(PL.analyzed_events(PL.featured_events(events), clock))
-    SK.write_alerts(alerts, store)
+    SK.write_alerts(alerts, store, run)
 
 
 def run_model_detection(lines: DataFrame, model_dir: str, store: str, as_of=None) -> None:
@@ -228,6 +230,29 @@ def daily_history_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily_rollforward(_history(spark, folder), events, new_output_dir(spark, "ip-history-daily"))
 
 
+def run_history_changes(prior: DataFrame, events: DataFrame, root: str) -> str:
+    """Apply events day by day of arrival; each day writes only the addresses it changed.  Returns the history store.
+
+    ``events`` hold ``received_at`` and ``line_id``, which order them.
+    """
+    spark, store = prior.sparkSession, f"{root}/history"
+    events.withColumn("_day", F.unix_date(utc_date(F.col("received_at")))).write.partitionBy("_day").parquet(f"{root}/events-by-day")
+    dated = spark.read.parquet(f"{root}/events-by-day")
+    HS.begin(prior, store)
+    # One small number per calendar day.
+    for day in sorted(r["_day"] for r in dated.select("_day").distinct().collect()):
+        HS.add_changes(dated.filter(F.col("_day") == day).drop("_day"), store, day, order_cols=["received_at", "line_id"])
+    return store
+
+
+def ip_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day of arrivals changed in the per-address history."""
+    events = _events(spark, folder, ["line_id", "ip", "timestamp", "tags", "received_at"])
+    store = run_history_changes(_history(spark, folder), events, new_output_dir(spark, "ip-history-changes"))
+    changed = HS.changes(spark, store).filter(F.col("version") > HS.START)
+    return changed.select(F.date_from_unix_date(F.col("version").cast("int")).alias("change_date"), "ip", "brute_force_count", "event_times")
+
+
 # Anomaly model -------------------------------------------------------------------
 
 

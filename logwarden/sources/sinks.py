@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,25 +31,26 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Append alerts to the store, partitioned by UTC event date.
+def write_alerts(alerts: DataFrame, path: str, run: str | None = None) -> None:
+    """Add the alerts of one run to the store, partitioned by run and UTC event date.
 
-    Appending adds files and never rewrites earlier partitions, so later feed
-    and statistics queries prune to the dates they read.
+    A run never rewrites another's files.  A job that names its ``run``, such as
+    by its scheduled date, can be repeated after a failure: it replaces what the
+    failed attempt left.  Without a name every call adds its alerts.
     """
-    alerts.withColumn("event_date", utc_date(F.col("timestamp"))).write.mode("append").partitionBy(
-        "event_date"
-    ).parquet(path)
+    dated = alerts.withColumn("event_date", utc_date(F.col("timestamp")))
+    dated.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/run={quote(run or uuid.uuid4().hex, safe='')}")
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alert store read with its declared schema."""
-    return spark.read.schema(ALERT_STORE_SCHEMA).parquet(path)
+    """The alerts of all runs, read with the store's declared schema."""
+    return spark.read.schema(ALERT_STORE_SCHEMA).parquet(path).select(*ALERT_STORE_SCHEMA.names)
 
 
 def read_model_alerts(spark: SparkSession, path: str) -> DataFrame:
     """A store of alerts that carry the model's anomaly score, read with its declared schema."""
-    return spark.read.schema(T.StructType([*MODEL_ALERT_SCHEMA.fields, ALERT_STORE_SCHEMA["event_date"]])).parquet(path)
+    schema = T.StructType([*MODEL_ALERT_SCHEMA.fields, ALERT_STORE_SCHEMA["event_date"]])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def report(alerts: DataFrame, as_of=None, limit: int = config.REPORT_ALERT_LIMIT, id_col: str = "line_id") -> DataFrame:

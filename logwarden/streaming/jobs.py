@@ -11,14 +11,16 @@ the trigger (``available_now`` drains what is there and stops).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logwarden import config
 from logwarden.operators import history as H
+from logwarden.operators.normalize import clean_logs
 from logwarden.plans import pipeline as PL
+from logwarden.sources import history_store as HS
 from logwarden.sources import logs as SRC
 
 LOG_LINE_SCHEMA = T.StructType(
@@ -75,6 +77,56 @@ def start_agent_ingest(records: DataFrame, out: str, checkpoint: str, available_
     return _writer(events, checkpoint, available_now).format("parquet").outputMode("append").start(out)
 
 
+def start_unique_agent_ingest(
+    records: DataFrame, out: str, checkpoint: str, available_now: bool = True, resent_within: str | None = None
+) -> StreamingQuery:
+    """Append the cleaned events of agent records to the event table at ``out``, each ``record_id`` once.
+
+    The query's state remembers the ids it has seen, also over restarts: all of
+    them, or with ``resent_within`` (such as ``"7 days"`` of ``shipped_at``) those
+    that may still be sent again.  For many ids, run it with Spark's RocksDB
+    state store, which keeps them on disk.
+    """
+    if resent_within:
+        once = records.withWatermark("shipped_at", resent_within).dropDuplicatesWithinWatermark(["record_id"])
+    else:
+        once = records.dropDuplicates(["record_id"])
+    events = clean_logs(SRC.read_events_json(once)).select("record_id", *SRC.EVENT_COLUMNS)
+    return _writer(events, checkpoint, available_now).format("parquet").outputMode("append").start(out)
+
+
+# Text log files ---------------------------------------------------------------------
+
+
+def _percent_decoded(text: Column) -> Column:
+    # A plus is an ordinary character in file names.
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def read_log_files(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of text files below ``root``: ``source`` and ``value``.
+
+    Files lie in one folder per log, named ``source=<name>`` with special
+    characters percent-encoded, as Spark names the folders of a partitioned table.
+    Folders and files may be added while the stream runs, whatever their dates;
+    a file is read once and must be complete when it appears.  A line ends at LF,
+    CR or CR LF.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    # The path is itself percent-encoded, so the name is encoded twice.
+    name = F.regexp_replace(_percent_decoded(folder), "^source=", "")
+    return reader.text(root).select(_percent_decoded(name).alias("source"), "value")
+
+
+def start_log_file_ingest(files: DataFrame, out: str, checkpoint: str, as_of=None, available_now: bool = True) -> StreamingQuery:
+    """Append the cleaned events of :func:`read_log_files`, with their ``source``, to the event table at ``out``."""
+    events = ingest_stream(files, as_of).select("source", *SRC.EVENT_COLUMNS)
+    return _writer(events, checkpoint, available_now).format("parquet").outputMode("append").start(out)
+
+
 # Per-address history ------------------------------------------------------------------
 
 ENRICHED_SCHEMA = T.StructType(
@@ -99,21 +151,18 @@ def start_history(
     """Enrich events with their address's history as it stood before them, and carry the history on.
 
     Each micro-batch takes its events in ``order_cols`` order, reads the
-    history that the one before it left (``prior`` for the first) and writes
-    ``out/events/batch=<id>`` and ``out/history/batch=<id>`` with the batch
-    operators.  A repeated micro-batch overwrites its own folders.  Folders of
-    the history older than the last two are no longer read.
+    history of their addresses and writes ``out/events/batch=<id>`` and, as one
+    version of ``out/history``, the addresses it changed (``prior`` is what the
+    first one starts from).  A repeated micro-batch overwrites its own folders.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = prior
-        if batch_id:
-            before = batch.sparkSession.read.schema(H.HISTORY_SCHEMA).parquet(f"{out}/history/batch={batch_id - 1}")
+        if not batch_id:
+            HS.begin(prior, f"{out}/history")
         arrived = batch.select(*dict.fromkeys(["line_id", "ip", "timestamp", "tags", *order_cols])).persist()
+        before = HS.add_changes(arrived, f"{out}/history", batch_id, keep, list(order_cols))
         enriched = H.enrich_with_history(before, arrived, keep, list(order_cols))
         enriched.select(*ENRICHED_SCHEMA.names).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
-        after = H.update_ip_history(before, arrived, keep, list(order_cols))
-        after.write.mode("overwrite").parquet(f"{out}/history/batch={batch_id}")
         arrived.unpersist()
 
     return _writer(events, checkpoint, available_now).foreachBatch(write).start()
@@ -126,11 +175,7 @@ def enriched_events(spark: SparkSession, out: str) -> DataFrame:
 
 def current_history(spark: SparkSession, out: str) -> DataFrame:
     """The history after the last micro-batch of :func:`start_history`."""
-    stored = spark.read.schema(T.StructType([*H.HISTORY_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(
-        f"{out}/history"
-    )
-    last = stored.agg(F.max("batch").alias("batch"))
-    return stored.join(F.broadcast(last), "batch").select(*H.HISTORY_SCHEMA.names)
+    return HS.history_as_of(spark, f"{out}/history")
 
 
 # Brute-force counters ---------------------------------------------------------------
