@@ -116,12 +116,10 @@ def feature_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-address profiles written as an unpartitioned Parquet dataset (twice: the rerun replaces)."""
+    """Per-address profiles written as an unpartitioned Parquet dataset."""
     out = new_output_dir(spark, "ip-profiles")
     cols = ["ip", "user", "hostname", "severity", "timestamp", "tags"]
-    profiles = materialize(FE.ip_profiles(FE.event_features(_cleaned(spark, folder, cols))), "profiles")
-    SK.write_parquet(profiles, out)
-    SK.write_parquet(profiles, out)
+    SK.write_parquet(FE.ip_profiles(FE.event_features(_cleaned(spark, folder, cols))), out)
     return spark.read.parquet(out)
 
 
