@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from logwarden.operators.alerts import build_alerts
+from logwarden.operators.features import event_features
 from logwarden.operators.history import HISTORY_SCHEMA, update_ip_history
+from logwarden.operators.scoring import analyze_events
 from logwarden.operators.windows import window_features
 from logwarden.sources import history_store
 from logwarden.streaming import jobs, live
@@ -93,3 +96,19 @@ def test_records_sent_again_are_stored_once(spark, scratch_dir):
             stream = jobs.read_stream(spark, source, jobs.AGENT_RECORD_SCHEMA)
             jobs.start_unique_agent_ingest(stream, out, f"{scratch_dir}/{name}-ck", resent_within=within).awaitTermination()
         assert sorted(r["record_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 4]
+
+
+def test_merged_versions_change_nothing(spark, scratch_dir):
+    cuts, events = [1, 2, 3, 4, 5], events_table(spark)
+    out = f"{scratch_dir}/features"
+    feed(spark, f"{scratch_dir}/in", cuts, lambda s: live.start_window_features(s, out, f"{scratch_dir}/ck", merge_every=2))
+    assert rows(live.current_window_features(spark, out)) == rows(window_features(events).select(*live.FEATURE_SCHEMA.names))
+    # Merges were made before the third and the fifth micro-batch, and hold each event's newest features once.
+    assert sorted(r.upto for r in spark.read.parquet(f"{out}/merges").collect()) == [-1, 1, 3]
+    assert spark.read.parquet(f"{out}/merged/upto=3/features").count() == 4
+
+    out, clock = f"{scratch_dir}/alerts", "2024-02-01T00:00:00Z"
+    feed(spark, f"{scratch_dir}/in2", [2, 4], lambda s: live.start_alerts(s, out, f"{scratch_dir}/ck2", clock, merge_every=2))
+    want = build_alerts(analyze_events(event_features(window_features(events)), clock))
+    assert rows(live.current_alerts(spark, out).drop("event_date")) == rows(want)
+    assert rows(live.current_alert_counts(spark, out)) == rows(want.groupBy("risk_level").count())
