@@ -25,8 +25,8 @@ from logwarden.llm.tables import read_table, text_of
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|title|svg|iframe|object|select|button|textarea"
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:"[^"]*"|'[^']*'|[^'"<>])*+>.*?(?:</\1\s*>|\Z)"""
+    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>""",
     re.S | re.I,
 )
 #: Elements that stay within a line of text.
@@ -47,7 +47,13 @@ ASIDE_NAMES = frozenset(
     " subscribe share social form login search comment comments reply replies respond discussion disqus".split()
 )
 #: Names that tell what the page has beside an element, not what the element is.
-LAYOUT = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
+LAYOUT = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+?[-_](?:free|fixed|sticky|disabled|enabled|closed|hidden|visible|count)(?:[-_]\S+)?(?!\S))"
+)
+#: Names of reader comments, which may well be longer than the article.
+COMMENTS = frozenset("comment comments reply replies respond discussion disqus".split())
+#: Elements that are one line or paragraph of an article.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 FEATURES = ("words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "in_article", "in_aside")
@@ -67,11 +73,13 @@ LABELLED = np.array(
         (9, 0.0, 8, 0.0, 60, 0.0, 1, 0, 1), (1, 0.0, 60, 0.0, 1, 0.0, 1, 0, 1), (1, 0.0, 1, 0.0, 9, 0.0, 1, 0, 1),
         (80, 0.1, 1, 0.0, 50, 0.0, 1, 0, 1), (2, 1.0, 50, 0.0, 40, 0.0, 1, 0, 1), (30, 0.9, 40, 0.0, 2, 0.0, 1, 0, 1),
         (5, 0.0, 2, 1.0, 3, 1.0, 1, 0, 1), (120, 0.0, 90, 0.0, 9, 0.0, 1, 0, 1),
+        # short ones of marked articles at the end of the page
+        (3, 0.0, 60, 0.0, 0, 0.0, 1, 0, 1), (2, 0.0, 2, 0.0, 0, 0.0, 1, 0, 1),
         # short ones of marked articles before a list of links
         (12, 0.0, 45, 0.0, 3, 1.0, 1, 0, 1), (2, 0.0, 0, 0.0, 2, 1.0, 1, 0, 1),
         # paragraphs of pages that mark nothing
         (60, 0.0, 9, 0.0, 70, 0.0, 0, 0, 1), (45, 0.1, 50, 0.0, 40, 0.0, 0, 0, 1), (30, 0.0, 3, 1.0, 55, 0.0, 0, 0, 1),
-        (90, 0.2, 80, 0.1, 4, 0.5, 0, 0, 1), (25, 0.0, 40, 0.0, 2, 1.0, 0, 0, 1), (12, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1),
+        (6, 0.0, 3, 1.0, 60, 0.0, 0, 0, 1), (3, 0.0, 2, 1.0, 45, 0.0, 0, 0, 1), (90, 0.2, 80, 0.1, 4, 0.5, 0, 0, 1), (25, 0.0, 40, 0.0, 2, 1.0, 0, 0, 1), (12, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1),
     ]
 )
 
@@ -122,13 +130,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """The blocks of a page in order: text, words, share of words in links, in an article, in something beside it.
 
     What surrounds the page's article is not beside it, whatever its name, and
-    neither is a form that holds at least half of the page's words.
+    neither is a form or an element of a doubtful name, such as ``share-price``,
+    that holds at least half of the page's words.
     """
     blocks: list[tuple[str, int, float, bool, bool]] = []
-    forms: list[int] = []  # for each block the outermost form around it, 0 for none
+    forms: list[int] = []  # for each block the outermost form or doubtful element around it, 0 for none
     parts: list[str] = []
     linked: list[str] = []
     open_tags: list[tuple[str, bool, bool, int]] = []  # name, in an article, beside it, outermost form
+    opened: Counter[str] = Counter()  # names in open_tags
     in_link, marked, at = False, False, 0
 
     def end_block() -> None:
@@ -161,19 +171,25 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         elif name not in INLINE or (not tag[2] and _named(name, tag[4], bool(open_tags) and open_tags[-1][1])):
             end_block()
             if tag[2]:
-                _close(open_tags, name)
+                _close(open_tags, opened, name)
             elif name not in VOID:
+                if name == "p" and open_tags and open_tags[-1][0] == "p":
+                    # A paragraph ends where the next one starts.
+                    _close(open_tags, opened, name)
                 _, article, aside, form = open_tags[-1] if open_tags else OUTSIDE
                 if name == "main" or (name == "article" and not marked and ASIDE_TAGS.isdisjoint(t[0] for t in open_tags)):
                     marked = True
                     if not article:
                         open_tags = [(t[0], *OUTSIDE[1:]) for t in open_tags]
                         aside, form = False, 0
-                beside = (name in ASIDE_TAGS and not (name == "header" and article)) or _named(name, tag[4], article)
-                open_tags.append((name, article or name in MAIN_TAGS, aside or beside, form or (tag.end() if name == "form" else 0)))
-        elif tag[2] and any(t[0] == name for t in open_tags):
+                named = _named(name, tag[4], article)
+                beside = (name in ASIDE_TAGS and not (name == "header" and article)) or named == SURELY
+                form = form or (tag.end() if name == "form" or named == PERHAPS else 0)
+                open_tags.append((name, article or name in MAIN_TAGS, aside or beside, form))
+                opened[name] += 1
+        elif tag[2] and opened[name]:
             end_block()
-            _close(open_tags, name)
+            _close(open_tags, opened, name)
     add(page[at:])
     end_block()
     held = Counter()
@@ -183,23 +199,33 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     return [(*block[:4], block[4] or form in small) for block, form in zip(blocks, forms)]
 
 
-def _named(name: str, attributes: str, article: bool) -> bool:
-    """Whether a class, id or role names something beside the article.
+#: How surely a name tells that an element is beside the article; 0 is not at all.
+PERHAPS, SURELY = 1, 2
+
+
+def _named(name: str, attributes: str, article: bool) -> int:
+    """How surely a class, id or role names something beside the article.
 
-    Of a whole page or article it tells the layout, and a header in an article is the article's own.
+    A whole name, such as ``sidebar``, does; a part of one, such as ``share-price``,
+    only perhaps, and not at all for a line of an article.  Of a whole page or
+    article it tells the layout, and a header in an article is the article's own.
     """
     if "=" not in attributes or name in ("html", "body", "main", "article"):
-        return False
-    values = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", LAYOUT.sub(" ", values)))
-    return not ASIDE_NAMES.isdisjoint(words - {"header"} if article else words)
+        return 0
+    names = LAYOUT.sub(" ", " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()).split()
+    aside = ASIDE_NAMES - {"header"} if article else ASIDE_NAMES
+    parts = {part for whole in names for part in re.split(r"[^a-z]+", whole)}
+    if not aside.isdisjoint(names) or (name not in LINES and not COMMENTS.isdisjoint(parts)):
+        return SURELY
+    return 0 if aside.isdisjoint(parts) or (article and name in LINES) else PERHAPS
 
 
-def _close(open_tags: list[tuple[str, bool, bool, int]], name: str) -> None:
+def _close(open_tags: list[tuple[str, bool, bool, int]], opened: Counter[str], name: str) -> None:
     """Closes the innermost open element of that name and all within it; a stray end tag closes nothing."""
-    for i in range(len(open_tags) - 1, -1, -1):
-        if open_tags[i][0] == name:
-            del open_tags[i:]
+    while opened[name]:
+        closed = open_tags.pop()[0]
+        opened[closed] -= 1
+        if closed == name:
             return
 
 
