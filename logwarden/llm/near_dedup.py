@@ -4,10 +4,11 @@ Texts with the same set of shingles are one class from the start, so a text
 copied a million times is compared once.  Classes that agree on a band of their
 signatures share a bucket.  At first each bucket compares its classes with a
 single one, its hub; most near copies are linked by that.  Where a bucket still
-holds classes of different components, further classes become hubs, more in
-each round, until every two classes that share a bucket are in one component or
-have been compared.  Every pair is decided on the full shingle sets of the two
-texts; links are grouped into connected components.
+holds classes of different components, a task compares all of them with each
+other and returns only the links that join components, so what is written grows
+with the classes and not with their pairs.  A large bucket is cut into parts, and
+every two parts meet in a task.  Every pair is decided on the full shingle sets
+of the two texts; links are grouped into connected components.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,8 +29,8 @@ from logwarden.session import materialize
 
 #: Signature slots in a band.
 BAND_ROWS = 4
-#: How many times more hubs a bucket may have in each round, and how many of its classes one task compares with them.
-MORE_HUBS, TASK_CLASSES = 64, 1000
+#: Classes and shingles in a part of a bucket; a task compares two parts.
+PART_CLASSES, PART_SHINGLES = 1000, 1_000_000
 
 
 def bands_needed(percent: int, missed: float = 1e-6) -> int:
@@ -58,31 +59,35 @@ def sign_texts(texts: DataFrame, words: int, bands: int) -> DataFrame:
 def open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``members`` (``bucket, class_id, n_shingles``) of buckets that hold several components.
 
-    Adds each class's ``root``, the bucket's ``size`` and ``main``, the root of most of its classes.
+    Adds each class's ``root``, the number of ``parts`` to cut the bucket into and ``main``, the root of most of its classes.
     """
     placed = members.join(roots, F.col("class_id") == F.col("node"), "left").select(
         "bucket", "class_id", "n_shingles", F.coalesce("root", "class_id").alias("root")
     )
     several = (
         placed.groupBy("bucket", "root")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
         .groupBy("bucket")
-        .agg(F.sum("n").alias("size"), F.count("*").alias("components"), F.max(F.struct("n", "root")).alias("most"))
+        .agg(
+            F.greatest(F.ceil(F.sum("n") / PART_CLASSES), F.ceil(F.sum("shingles") / PART_SHINGLES)).alias("parts"),
+            F.count("*").alias("components"),
+            F.max(F.struct("n", "root")).alias("most"),
+        )
         .filter(F.col("components") > 1)
-        .select("bucket", "size", F.col("most.root").alias("main"))
+        .select("bucket", "parts", F.col("most.root").alias("main"))
     )
     return placed.join(several, "bucket")
 
 
-def pick_hubs(met: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` classes of each open bucket, none of its main component: of any two components one is not the main one."""
-    mix = F.xxhash64("class_id")
-    return (
-        met.filter(F.col("root") != F.col("main"))
-        .groupBy("bucket", F.pmod(mix, F.lit(most)).alias("place"))
-        .agg(F.min(F.struct(mix.alias("mix"), "class_id", "n_shingles", "root", "size")).alias("hub"))
-        .select("bucket", "hub.*")
-    )
+def pick_hubs(met: DataFrame) -> DataFrame:
+    """One class of each open bucket, not of its main component."""
+    first = F.min(F.struct(F.xxhash64("class_id").alias("mix"), "class_id", "n_shingles", "root", "parts")).alias("hub")
+    return met.filter(F.col("root") != F.col("main")).groupBy("bucket").agg(first).select("bucket", "hub.*")
+
+
+def part_of(parts: Column) -> Column:
+    """The part of its bucket that a class belongs to."""
+    return F.pmod(F.xxhash64("class_id"), parts)
 
 
 def hub_pairs(met: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
@@ -90,11 +95,10 @@ def hub_pairs(met: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
 
     Sets whose sizes alone rule out that they are ``percent`` similar make no pair.
     """
-    parts = F.floor(F.col("size") / TASK_CLASSES)
-    others = met.select("bucket", F.pmod(F.xxhash64("class_id"), parts + 1).alias("part"), "class_id", "n_shingles", "root")
+    others = met.select("bucket", part_of(F.col("parts")).alias("part"), "class_id", "n_shingles", "root")
     centres = hubs.select(
         "bucket",
-        F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
         F.col("class_id").alias("hub"),
         F.col("n_shingles").alias("hub_shingles"),
         F.col("root").alias("hub_root"),
@@ -108,6 +112,57 @@ def hub_pairs(met: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def similar_sets(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
+    """Which of the sets are at least ``percent`` similar to which, as a square of booleans."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only what several sets hold can be common to two.
+    number = np.cumsum(times > 1) - 1
+    several = np.flatnonzero(times[column] > 1)
+    several = several[np.argsort(column[several], kind="stable")]
+    owner, column = owner[several], number[column[several]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(number[-1]) + 1, columns):
+        start, end = np.searchsorted(column, (first, first + columns))
+        held = np.zeros((len(sets), min(columns, int(number[-1]) + 1 - first)), np.float32)
+        held[owner[start:end], column[start:end] - first] = 1
+        both += held @ held.T
+    both = both.astype(np.int64)
+    return 100 * both >= percent * (sizes[:, None] + sizes - both)
+
+
+def joined_roots(roots: np.ndarray, similar: np.ndarray) -> list[tuple[int, int]]:
+    """Links between the roots that similar sets join, as few as will do."""
+    names, root = np.unique(roots, return_inverse=True)
+    label = np.arange(len(names))
+    while True:
+        nearest = np.where(similar, label[root], len(names)).min(axis=1)
+        least = label.copy()
+        np.minimum.at(least, root, nearest)
+        if (least == label).all():
+            return [(int(names[i]), int(names[to])) for i, to in enumerate(label) if i != to]
+        label = least
+
+
+def bucket_links(met: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components that similar classes of one bucket join, after comparing all its classes."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        similar = similar_sets([shingle_set(text, words) for text in group["text"]], percent)
+        return pd.DataFrame(joined_roots(group["root"].to_numpy(), similar), columns=["a", "b"], dtype="int64")
+
+    # A part meets each other part of its bucket; a bucket of one part is one task.
+    own, last = part_of(F.col("parts")), F.col("parts") - 1
+    tasks = F.transform(
+        F.filter(F.sequence(F.lit(0).cast("long"), last), lambda part: (part != F.col("part")) | (last == 0)),
+        lambda part: F.struct(F.least("part", part).alias("low"), F.greatest("part", part).alias("high")),
+    )
+    placed = met.withColumn("part", own).select("bucket", "class_id", "root", F.inline(tasks))
+    held = placed.join(texts.select(F.col("row_no").alias("class_id"), "text").hint("merge"), "class_id")
+    return held.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose texts' full shingle sets are at least ``percent`` similar (Jaccard)."""
 
@@ -135,20 +190,17 @@ def linked_classes(classes: DataFrame, texts: DataFrame, words: int, percent: in
     members = classes.select("class_id", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
         F.xxhash64("band", "value").alias("bucket"), "class_id", "n_shingles"
     )
-    roots = classes.select(F.col("class_id").alias("node"), F.col("class_id").alias("root")).limit(0)
-    decided, most = roots.toDF("a", "b"), 1
-    while True:
-        met = materialize(open_buckets(members, roots), "near-buckets")
-        if met.isEmpty():
-            return roots
-        hubs = materialize(pick_hubs(met, most), "near-hubs")
-        pairs = materialize(hub_pairs(met, hubs, percent).join(decided, ["a", "b"], "left_anti"), "near-pairs")
-        links = materialize(linked_pairs(pairs, texts, words, percent), "near-links")
-        if not links.isEmpty():
-            roots = connected(links.unionByName(roots.toDF("a", "b")))
-        # A hub has been compared with its whole bucket, so the others go on without it.
-        members = met.join(hubs, ["bucket", "class_id"], "left_anti").select("bucket", "class_id", "n_shingles")
-        decided, most = decided.unionByName(pairs), most * MORE_HUBS
+    alone = classes.select(F.col("class_id").alias("node"), F.col("class_id").alias("root")).limit(0)
+    met = materialize(open_buckets(members, alone), "near-buckets")
+    hubs = materialize(pick_hubs(met), "near-hubs")
+    pairs = materialize(hub_pairs(met, hubs, percent), "near-pairs")
+    links = materialize(linked_pairs(pairs, texts, words, percent), "near-links")
+    roots = connected(links)
+    # A hub has been compared with its whole bucket, so the others go on without it.
+    members = met.join(hubs, ["bucket", "class_id"], "left_anti").select("bucket", "class_id", "n_shingles")
+    met = materialize(open_buckets(members, roots), "near-buckets")
+    joined = materialize(bucket_links(met, texts, words, percent), "near-links")
+    return connected(joined.unionByName(roots.toDF("a", "b")))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

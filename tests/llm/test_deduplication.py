@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from logwarden.llm import near_dedup
 from logwarden.llm.components import connected
 from logwarden.llm.exact_dedup import exact_copies, without_exact_copies
 from logwarden.llm.near_dedup import near_copies, without_near_copies
@@ -104,6 +105,21 @@ def test_links_inside_a_family_of_similar_texts(spark):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_large_buckets_are_compared_in_parts(docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART_CLASSES", 4)
+    expected, _, _ = components(sample_texts(), 3, 85)
+    found = near_copies(docs, words=3, percent=85).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+
+
+def test_similar_sets():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(0, 60, n)).astype(np.uint64) for n in draw.integers(1, 90, 40)]
+    plain = [set(s.tolist()) for s in sets]
+    expected = [[100 * len(a & b) >= 50 * len(a | b) for b in plain] for a in plain]
+    assert near_dedup.similar_sets(sets, 50, columns=7).tolist() == expected
+
+
 def test_one_document_of_each_near_group_stays(docs):
     _, root, sets = components(sample_texts(), 5, 80)
     kept = without_near_copies(docs)
