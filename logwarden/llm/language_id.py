@@ -9,6 +9,7 @@ reads its distinct words once and counts how often every document holds them.
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -22,7 +23,9 @@ from logwarden.llm.tables import read_table
 
 #: The language of a text that has no letters.
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as fractions and superscripts, which count as word characters but are no letters.
+NUMERALS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 #: A longer word is read in consecutive parts of so many bytes.
 LONGEST = 24
 
