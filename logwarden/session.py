@@ -62,6 +62,28 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+#: Folders that :func:`materialize` has written in this process, oldest first.
+_STAGED: list[str] = []
+
+
+def staged_tables() -> list[str]:
+    """The folders of all tables this process has staged and not released."""
+    return list(_STAGED)
+
+
+def release(docs: DataFrame, paths: list[str]) -> None:
+    """Delete staged tables that nothing needs any more, unless ``docs`` still reads one of them."""
+    spark = docs.sparkSession
+    own = [path for path in paths if path in _STAGED]
+    read = " ".join(docs.inputFiles()) if own else ""
+    if any(path.rsplit("/", 1)[-1] in read for path in own):
+        return
+    for path in own:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _STAGED.remove(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -71,5 +93,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
+    _STAGED.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
