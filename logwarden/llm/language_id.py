@@ -9,7 +9,6 @@ reads its distinct words once and counts how often every document holds them.
 from __future__ import annotations
 
 import re
-import sys
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -23,9 +22,7 @@ from logwarden.llm.tables import read_table
 
 #: The language of a text that has no letters.
 UNDETERMINED = "und"
-#: Characters such as fractions and superscripts, which count as word characters but are no letters.
-NUMERALS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 #: A longer word is read in consecutive parts of so many bytes.
 LONGEST = 24
 
@@ -36,6 +33,13 @@ class LanguageModel:
     weights: gru.Weights
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text; fractions and superscripts are word characters but no letters."""
+    return [
+        run for word in WORD.findall(text) for run in ((word,) if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split())
+    ]
+
+
 def word_parts(word: str) -> list[bytes]:
     """A word's bytes in parts of at most ``LONGEST``."""
     raw = word.encode("utf-8", "replace")
@@ -64,7 +68,7 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 500,
     languages = sorted(sample["lang"].unique())
     parts, labels = [], []
     for lang, text in zip(sample["lang"], sample["text"]):
-        own = [p for w in WORD.findall(text.lower()) for p in word_parts(w)]
+        own = [p for w in words_of(text.lower()) for p in word_parts(w)]
         parts += own
         labels += [languages.index(lang)] * len(own)
     if not parts:
@@ -94,7 +98,7 @@ def predict_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     index: dict[str, int] = {}
     held = []
     for text in texts:
-        words = WORD.findall(text.lower()) if text else []
+        words = words_of(text.lower()) if text else []
         held.append(np.array([index.setdefault(w, len(index)) for w in words], np.int32))
     if not index or not model.languages:
         return pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))})
