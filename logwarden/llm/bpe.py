@@ -9,6 +9,7 @@ only that many endings (the sufficient lookahead) stay in memory, however long
 the piece is.
 
 Words repeat, so each Python worker remembers the tokens of recent short ones.
+New short words of many texts are merged together, one merge a word at a time.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -33,10 +35,12 @@ ID_BITS = 24
 ID = (1 << ID_BITS) - 1
 #: The number of two tokens that never merge.
 NEVER = 1 << 60
-#: Words and pieces whose tokens a worker remembers, and the longest it does.
-REMEMBERED, LONGEST = 300_000, 40
-#: A space between a word and the next one.  A piece never reaches from before such a space to behind it.
-WORD_GAP = re.compile(r" (?=\S)")
+#: About how many words' tokens a worker remembers, and the longest word it does.
+REMEMBERED, LONGEST = 700_000, 40
+#: Words merged together, and characters of the texts whose new words are looked for together.
+WORDS_AT_ONCE, CHARS_AT_ONCE = 50_000, 4_000_000
+#: Where a space and the next word begin.  A piece never reaches from before such a place to behind it.
+WORD_START = re.compile(r"(?= \S)")
 
 
 def sufficient_lookahead(vocabulary: Vocabulary) -> int:
@@ -59,8 +63,12 @@ class Encoder:
         self.kept_apart = lru_cache(maxsize=1_000_000)(self._kept_apart)
         #: Every ending of a token -> whether it is a token itself; what is missing here ends no token.
         self.endings = {t[at:]: False for t in self.ids for at in range(len(t))} | dict.fromkeys(self.ids, True)
-        self.known_pieces: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        #: The merges once more, sorted for NumPy, and those of two single bytes as a table.
+        pairs = np.array(sorted(self.merges.items()) or [(-1, NEVER)])
+        self.pairs, self.merged = pairs[:, 0], pairs[:, 1]
+        self.id_of_byte = np.array(self.byte_ids)
+        self.byte_merges = self.merges_of(np.repeat(self.id_of_byte, 256), np.tile(self.id_of_byte, 256))
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of a few bytes by the merge list: lowest rank first, leftmost first."""
@@ -131,43 +139,93 @@ class Encoder:
 
     def piece(self, piece: str) -> bytes:
         """The ids of one piece as little-endian unsigned 32-bit integers."""
-        found = self.known_pieces.get(piece)
-        if found is None:
-            data = piece.encode("utf-8", "surrogatepass")
-            # A piece within the lookahead is complete before any of its tokens could be emitted.
-            found = array("I", self.merge(data) if len(data) <= self.lookahead else self.stream(iter(data))).tobytes()
-            remember(self.known_pieces, piece, found)
-        return found
-
-    def word(self, word: str) -> bytes:
-        """The ids of a space and the word, punctuation and all, that follows it."""
-        found = b"".join(map(self.piece, self.split.findall(" " + word)))
-        remember(self.known_words, word, found)
-        return found
-
-    def plain(self, text: str) -> bytes:
-        """The ids of a text without special tokens."""
-        first, *words = WORD_GAP.split(text)
-        found = list(map(self.known_words.get, words))
-        if None in found:
-            found = [self.word(w) if ids is None else ids for ids, w in zip(found, words)]
-        return b"".join([*map(self.piece, self.split.findall(first)), *found])
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text; a special token's name in it becomes that token."""
-        out, at = [], 0
+        data = piece.encode("utf-8", "surrogatepass")
+        # A piece within the lookahead is complete before any of its tokens could be emitted.
+        return array("I", self.merge(data) if len(data) <= self.lookahead else self.stream(iter(data))).tobytes()
+
+    def merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The numbers of the merges of neighbouring ids, ``NEVER`` where there is none."""
+        asked = left << ID_BITS | right
+        at = np.minimum(np.searchsorted(self.pairs, asked), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == asked, self.merged[at], NEVER)
+
+    def merge_all(self, pieces: list[bytes]) -> np.ndarray:
+        """The ids of many pieces, as :meth:`merge` gives them: each where its first byte stands, -1 at other bytes."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ids, owner, place = self.id_of_byte[data], np.repeat(np.arange(len(pieces)), lengths), np.arange(len(data))
+        # found[i]: the merge of ids[i] with its right neighbour in the same piece.
+        found = np.full(len(data), NEVER)
+        found[:-1] = np.where(owner[1:] == owner[:-1], self.byte_merges[data[:-1].astype(np.int64) << 8 | data[1:]], NEVER)
+        result = np.full(len(data), -1)
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.repeat(np.minimum.reduceat(found, starts), np.diff(np.append(starts, len(ids))))
+            keep = best != NEVER
+            result[place[~keep]] = ids[~keep]
+            at = np.flatnonzero(keep & (found == best))
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])[: len(at)]]
+            ids[at] = found[at] & ID
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            ids, owner, place, found = ids[keep], owner[keep], place[keep], found[keep]
+            found[at] = NEVER
+            for left in (at[at + 1 < len(ids)], at[at > 0] - 1):
+                left = left[owner[left] == owner[left + 1]]
+                found[left] = self.merges_of(ids[left], ids[left + 1])
+        return result
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remembers the ids of short words, and forgets the oldest ones once there are too many."""
+        if len(self.known) > REMEMBERED:
+            for word in list(islice(self.known, len(self.known) // 2)):
+                del self.known[word]
+        new = [w for w in set(filterfalse(self.known.__contains__, words)) if len(w) <= LONGEST and w[:1] == " " and w[1:2].strip()]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start : start + WORDS_AT_ONCE]
+            # Each word begins where a piece may not reach across, so all are cut as one text.
+            pieces = self.split.findall("".join(some))
+            ids = self.merge_all([p.encode("utf-8", "surrogatepass") for p in pieces])
+            bytes_upto = np.cumsum([len(w.encode("utf-8", "surrogatepass")) for w in some])
+            ends = np.cumsum(ids >= 0)[bytes_upto - 1] * 4
+            data, at = ids[ids >= 0].astype("<u4").tobytes(), 0
+            for word, end in zip(some, ends.tolist()):
+                self.known[word] = data[at:end]
+                at = end
+
+    def words(self, text: str) -> list[str]:
+        """A text cut before each space and word; the name of a special token stands alone."""
+        words, at = [], 0
         for match in self.specials.finditer(text):
-            out += self.plain(text[at : match.start()]), self.special[match[0]].to_bytes(4, "little")
+            words += *WORD_START.split(text[at : match.start()]), match[0]
             at = match.end()
-        return b"".join([*out, self.plain(text[at:])])
+        return words + WORD_START.split(text[at:])
 
+    def word(self, word: str) -> bytes:
+        """The ids of a word that is not remembered: a text's first one, a long one or a special token."""
+        if word in self.special:
+            return self.special[word].to_bytes(4, "little")
+        return b"".join(map(self.piece, self.split.findall(word)))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each whole text; a special token's name in it becomes that token."""
+        at = 0
+        while at < len(texts):
+            some, chars = [], 0
+            while at < len(texts) and chars < CHARS_AT_ONCE:
+                some.append(self.words(texts[at]))
+                chars += len(texts[at])
+                at += 1
+            self.learn(chain.from_iterable(some))
+            for words in some:
+                found = list(map(self.known.get, words))
+                if None in found:
+                    found = [self.word(w) if ids is None else ids for ids, w in zip(found, words)]
+                yield b"".join(found)
 
-def remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
-    """Keeps the ids of a short text, and starts afresh once there are too many."""
-    if len(text) <= LONGEST:
-        if len(known) >= REMEMBERED:
-            known.clear()
-        known[text] = ids
+    def encode(self, text: str) -> bytes:
+        """The ids of one whole text."""
+        return next(self.encode_all([text]))
 
 
 class Decoder:
@@ -203,8 +261,10 @@ def encode_text(text: Column, vocabulary_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        encode = encoder(vocabulary_file).encode
-        return pd.Series([None if t is None else encode(t) for t in texts], dtype=object)
+        found = pd.Series(None, index=texts.index, dtype=object)
+        given = texts.notna()
+        found[given] = list(encoder(vocabulary_file).encode_all(texts[given].tolist()))
+        return found
 
     return ids(text)
 
