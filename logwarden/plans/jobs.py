@@ -24,11 +24,12 @@ from logwarden.operators import quality as QL
 from logwarden.operators import rules as R
 from logwarden.operators import scoring as S
 from logwarden.plans import pipeline as PL
-from logwarden.plans.queries import AS_OF, EVENT_OUT, _cleaned, _events, _featured, _history, _lines, _normalized, _table
+from logwarden.plans.queries import AS_OF, DETECT_COLS, EVENT_OUT, _cleaned, _events, _featured, _history, _lines, _normalized, _table
 from logwarden.session import input_partitions, materialize, new_output_dir
 from logwarden.sources import history_store as HS
 from logwarden.sources import logs as SRC
 from logwarden.sources import sinks as SK
+from logwarden.streaming import live
 
 JSON_EVENT_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), *SRC.EVENT_SCHEMA.fields])
 AGENT_FEATURE_COLUMNS = [
@@ -188,6 +189,22 @@ def detect_alerts_batch(spark: SparkSession, folder: str) -> DataFrame:
 # History versions --------------------------------------------------------------
 
 
+def run_daily_detection(events: DataFrame, root: str, as_of=None, merge_every: int = 7) -> str:
+    """One detection run for each UTC day of ``received_at``, as a daily schedule would.  Returns the alert store."""
+    spark, store = events.sparkSession, f"{root}/alerts"
+    events.withColumn("_day", utc_date(F.col("received_at"))).write.mode("overwrite").partitionBy("_day").parquet(f"{root}/events-by-day")
+    dated = spark.read.parquet(f"{root}/events-by-day")
+    for day in sorted(r["_day"] for r in dated.select("_day").distinct().collect()):
+        live.detect_day(dated.filter(F.col("_day") == F.lit(day)), day, store, as_of, merge_every)
+    return store
+
+
+def daily_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert store after a run for each day of arrivals: late lines have corrected earlier verdicts."""
+    events = _cleaned(spark, folder, [*DETECT_COLS, "received_at"])
+    return live.reported_alerts(spark, run_daily_detection(events, new_output_dir(spark, "daily-detection"), AS_OF))
+
+
 def run_history_update(prior: DataFrame, events: DataFrame, out: str) -> DataFrame:
     """Write the merged history as a new version at ``out`` and return it.
 

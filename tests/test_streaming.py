@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from logwarden.operators.alerts import build_alerts
@@ -112,3 +115,43 @@ def test_merged_versions_change_nothing(spark, scratch_dir):
     want = build_alerts(analyze_events(event_features(window_features(events)), clock))
     assert rows(live.current_alerts(spark, out).drop("event_date")) == rows(want)
     assert rows(live.current_alert_counts(spark, out)) == rows(want.groupBy("risk_level").count())
+
+
+def batch_alerts(events):
+    return build_alerts(analyze_events(event_features(window_features(events)), "2024-02-01T00:00:00Z"))
+
+
+def test_daily_runs_correct_earlier_alerts(spark, scratch_dir, monkeypatch):
+    # Made-up logins: six users from one address within five minutes, the ones between them arriving days later.
+    logins = [(1, "a", 1000, "u1", 1), (2, "a", 1290, "u2", 1), (3, "b", 1000, "u1", 1), (4, "a", 1010, "u3", 2), (5, "a", 1020, "u4", 2),
+              (6, "a", 1030, "u5", 4), (7, "a", 1040, "u6", 4), (8, None, 1040, None, 4), (9, "a", 1290, "u2", 5)]
+    events = spark.createDataFrame(logins, "line_id long, ip string, second long, user string, day int").select(
+        "line_id", "ip", F.timestamp_seconds(F.col("second") + 1_704_700_000).alias("timestamp"), "user", F.lit(4).alias("severity"),
+        F.lit("m").alias("message"), F.when(F.col("line_id") % 4 == 1, F.array(F.lit("brute_force"))).otherwise(F.array()).cast("array<string>").alias("tags"),
+        "day",
+    )
+    store, first = f"{scratch_dir}/alerts", {}
+    assert live.reported_alerts(spark, store).count() == 0
+
+    def run(day):
+        live.detect_day(events.filter(F.col("day") == day), datetime.date(2024, 1, day), store, "2024-02-01T00:00:00Z", merge_every=2)
+
+    for day in (1, 2, 3, 4, 5):
+        before = rows(live.reported_alerts(spark, store))
+        if day == 4:
+            # A run that fails after it has stored its events leaves the alerts as they were.
+            with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+                broken.setattr(live, "build_alerts", lambda _: 1 / 0)
+                run(day)
+            assert rows(live.reported_alerts(spark, store)) == before
+        run(day)
+        want = batch_alerts(events.filter(F.col("day") <= day))
+        got = live.reported_alerts(spark, store)
+        assert rows(got.drop("first_reported")) == rows(want)
+        for row in want.collect():
+            first.setdefault(row.line_id, datetime.date(2024, 1, day))
+        assert {r.line_id: r.first_reported for r in got.collect()} == first
+    assert any(row.line_id == 2 for row in want.collect())
+    after = rows(live.reported_alerts(spark, store))
+    run(2)
+    assert rows(live.reported_alerts(spark, store)) == after
