@@ -42,7 +42,7 @@ def anchor_ranges(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
 
 
 def name_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``text_key, text_check, place, name, inner``: both names of every anchor."""
+    """``text_key, text_check, place, name, inner, anchors``: both names of every anchor, and how many its text has."""
 
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -67,10 +67,11 @@ def name_anchors(texts: DataFrame, window: int) -> DataFrame:
                         "place": np.concatenate(places).astype(np.int32),
                         "name": np.concatenate(wholes),
                         "inner": np.concatenate(inners),
+                        "anchors": np.repeat(sizes, sizes).astype(np.int32),
                     }
                 )
 
-    return texts.mapInPandas(name, "text_key long, text_check long, place int, name long, inner long")
+    return texts.mapInPandas(name, "text_key long, text_check long, place int, name long, inner long, anchors int")
 
 
 def counted_names(named: DataFrame, *others: str) -> DataFrame:
@@ -104,14 +105,22 @@ def name_end_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_text`` from texts with their ``singles``, ``ends`` and ``end_singles``."""
+    """``doc_id, n_words, n_removed, kept_text`` from texts with their ``singles``, ``ends``, ``end_singles`` and ``anchors``.
+
+    Most texts are repeated nowhere or, being copies, everywhere; only the others' anchors are found again.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, singles, ends, end_singles in batch[["text", "singles", "ends", "end_singles"]].itertuples(index=False):
+            columns = batch[["text", "singles", "ends", "end_singles", "anchors"]]
+            for text, singles, ends, end_singles, count in columns.itertuples(index=False):
                 words = text.encode("utf-8", "surrogatepass").split()
-                if len(words) < window:
+                no_ends = ends is None or not len(ends)
+                if len(words) >= window and no_ends and (singles is None or not len(singles)):
+                    rows.append((len(words), len(words), ""))
+                    continue
+                if len(words) < window or no_ends and len(singles) == count:
                     rows.append((len(words), 0, b" ".join(words).decode("utf-8", "surrogatepass")))
                     continue
                 of_window = anchors(word_hashes(text), window)
@@ -130,7 +139,7 @@ def cut_repeats(docs: DataFrame, window: int) -> DataFrame:
             yield pd.concat([batch["doc_id"], found], axis=1)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "singles", "ends", "end_singles").mapInPandas(
+    return docs.select("doc_id", "text", "singles", "ends", "end_singles", "anchors").mapInPandas(
         cut, f"doc_id {kind}, n_words long, n_removed long, kept_text string"
     )
 
@@ -150,7 +159,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         F.xxhash64(F.lit("check"), text_of(text_col)).alias("text_check"),
     )
     named = name_anchors(texts.select(*KEY, "text"), window).withColumn("n", F.lit(1))
-    counted = materialize(counted_names(named, "inner"), "passage-anchors")
+    counted = materialize(counted_names(named, "inner", "anchors"), "passage-anchors")
     # Anchors that agree inside but not as a whole, one of them found once: ends of repeated passages.
     unclear = counted.groupBy("inner").agg(F.count("*").alias("wholes"), F.min("n").alias("least"))
     unclear = unclear.filter((F.col("wholes") > 1) & (F.col("least") == 1)).select("inner", F.lit(True).alias("unclear"))
@@ -160,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         counted.join(unclear, "inner", "left")
         .filter(once | open_)
         .groupBy(*KEY)
-        .agg(listed(once, "singles"), listed(once & open_, "ends"), listed(~once & open_, "others")),
+        .agg(listed(once, "singles"), listed(once & open_, "ends"), listed(~once & open_, "others"), F.max("anchors").alias("anchors")),
         "passage-places",
     )
     with_ends = places.filter((F.size("ends") > 0) | (F.size("others") > 0)).select(*KEY, "ends", "others").hint("merge")
