@@ -68,8 +68,8 @@ def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools
 
     ``faults`` is null for messages.  A call lists what is wrong with its
     arguments; arguments that are not JSON are kept as a JSON string.  Of calls
-    that repeat an id in a conversation the first by turn is linked, the others
-    say so.  Results without a call come after the conversation's last turn
+    that repeat an id in a conversation the first by turn is linked; a call with
+    another one of its id at an earlier or the same turn says so.  Results without a call come after the conversation's last turn
     with a fault.  Null text is written as JSON null; other columns are not read.
     """
     said = messages.select(
@@ -81,12 +81,18 @@ def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools
         F.lit(None).cast("array<string>").alias("faults"),
     )
     # One row for each call id, made before the join: repeated ids do not multiply results.
-    place = calls.groupBy("conv_id", "call_id").agg(F.min(F.col("turn").cast("long")).alias("first_turn"))
+    by_turn = calls.groupBy("conv_id", "call_id", F.col("turn").cast("long").alias("turn")).agg(F.count("*").alias("n"))
+    place = by_turn.groupBy("conv_id", "call_id").agg(
+        F.min("turn").alias("first_turn"), F.min(F.struct("turn", "n"))["n"].alias("at_first"), F.sum("n").alias("calls")
+    )
+    repeated = place.filter("calls > 1").select("conv_id", "call_id", "first_turn", "at_first")
+    again = (F.col("turn") > F.col("first_turn")) | (F.col("at_first") > 1)
     known = tools.groupBy("tool").agg(F.first("parameters").alias("parameters"))
     arguments = F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct(F.col("arguments").alias("text"))))
     asked = (
         calls.select("conv_id", F.col("turn").cast("long").alias("turn"), "call_id", "tool", "arguments")
         .join(known, "tool", "left")
+        .join(repeated, ["conv_id", "call_id"], "left")
         .select(
             "conv_id",
             "turn",
@@ -99,7 +105,9 @@ def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools
                     F.substr(F.to_json(F.struct(F.col("call_id").alias("id"), "tool"), {"ignoreNullFields": "false"}), F.lit(2)),
                 )
             ).alias("line"),
-            faults_of("arguments", "parameters").alias("faults"),
+            F.concat(
+                faults_of("arguments", "parameters"), F.when(again, F.array(F.lit("repeated id"))).otherwise(F.array().cast("array<string>"))
+            ).alias("faults"),
         )
     )
     answered = (
