@@ -22,10 +22,12 @@ from functools import lru_cache
 from itertools import chain, filterfalse, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.llm.tables import read_table, text_of
 from logwarden.llm.vocabulary import PIECES, Vocabulary, default_file, load_vocabulary
@@ -38,7 +40,7 @@ NEVER = 1 << 60
 #: About how many words' tokens a worker remembers, and the longest word it does.
 REMEMBERED, LONGEST = 700_000, 40
 #: Words merged together, and characters of the texts whose new words are looked for together.
-WORDS_AT_ONCE, CHARS_AT_ONCE = 50_000, 4_000_000
+WORDS_AT_ONCE, CHARS_AT_ONCE = 50_000, 1_000_000
 #: Where a space and the next word begin.  A piece never reaches from before such a place to behind it.
 WORD_START = re.compile(r"(?= \S)")
 
@@ -256,39 +258,34 @@ def decoder(path: str) -> Decoder:
     return Decoder(load_vocabulary(path))
 
 
-def encode_text(text: Column, vocabulary_file: str) -> Column:
-    """Ids of a text column, as the bytes of little-endian unsigned 32-bit integers; null stays null."""
-
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        found = pd.Series(None, index=texts.index, dtype=object)
-        given = texts.notna()
-        found[given] = list(encoder(vocabulary_file).encode_all(texts[given].tolist()))
-        return found
-
-    return ids(text)
-
-
-def decode_ids(ids: Column, vocabulary_file: str) -> Column:
-    """The text of an id column made by :func:`encode_text`; null stays null."""
-
-    @F.pandas_udf("string")
-    def text(rows: pd.Series) -> pd.Series:
-        decode = decoder(vocabulary_file).decode
-        return pd.Series([None if r is None else decode(r) for r in rows], dtype=object)
-
-    return text(ids)
+def in_parts(texts: pa.Array, chars: int) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of neighbouring texts, each of at most ``chars`` bytes after its first text."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // chars
+    starts = [0, *(np.flatnonzero(upto[1:] != upto[:-1]) + 1).tolist(), len(texts)]
+    yield from ((start, end - start) for start, end in zip(starts, starts[1:]) if end > start)
 
 
 def tokenize_documents(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids, decoded`` of every document: its token ids and the text they decode to.
 
-    Null text counts as empty text, which has no ids.  Rows keep their number
-    and order, repeated ones too; other columns are not read.
+    The ids are the bytes of little-endian unsigned 32-bit integers.  Null text
+    counts as empty text, which has no ids.  Rows keep their number and order,
+    repeated ones too; other columns are not read.
     """
-    return docs.select(F.col(id_col).alias("doc_id"), encode_text(text_of(text_col), vocabulary_file).alias("ids")).select(
-        "doc_id", "ids", decode_ids(F.col("ids"), vocabulary_file).alias("decoded")
-    )
+    given = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_all, decode = encoder(vocabulary_file).encode_all, decoder(vocabulary_file).decode
+        for batch in batches:
+            # A batch may hold many long texts; only a few at a time stand in memory with their ids.
+            for start, length in in_parts(batch["text"], CHARS_AT_ONCE):
+                part = batch.slice(start, length)
+                ids = list(encode_all(part["text"].to_pylist()))
+                decoded = pa.array(map(decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+
+    schema = T.StructType([T.StructField("doc_id", given.schema["doc_id"].dataType), T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    return given.mapInArrow(tokenize, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
