@@ -143,11 +143,15 @@ def clean_logs(events: DataFrame) -> DataFrame:
     (UTC when it names no zone), else NULL; rows with a NULL timestamp or a
     NULL message are dropped, empty messages stay.
     """
-    # A filter is not pushed through a generator, so the time is cast once; the
-    # other columns stand beside it, and filters on them and pruning reach the scan.
-    fixed = {
-        "timestamp": F.explode(F.array(iso_to_timestamp(F.col("timestamp")))),
-        "severity": F.coalesce(F.col("severity"), F.lit(config.DEFAULT_SEVERITY)).cast("int"),
+    # A filter is not pushed through a generator.  So the time and the columns that are searched
+    # from the message are computed once a row, not again for each use of them in a later filter;
+    # the other columns stand beside them, and filters on them and pruning reach the scan.
+    searched = [c for c in ("ip", "user", "tags") if c in events.columns]
+    once = F.struct(iso_to_timestamp(F.col("timestamp")).alias("timestamp"), *searched)
+    others = [c for c in events.columns if c not in ("timestamp", *searched)]
+    staged = events.select(*others, F.explode(F.array(once)).alias("_once"))
+    fixed = {c: F.col("_once")[c] for c in ("timestamp", *searched)} | {
+        "severity": F.coalesce(F.col("severity"), F.lit(config.DEFAULT_SEVERITY)).cast("int")
     }
-    staged = events.select(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns])
+    staged = staged.select(*[fixed.get(c, F.col(c)).alias(c) for c in events.columns])
     return staged.filter(F.col("message").isNotNull() & F.col("timestamp").isNotNull())
