@@ -12,6 +12,7 @@ from logwarden.streaming import jobs as SJ
 REPORTS = [
     Q.detect_privilege_escalation,
     Q.detect_off_hours_login,
+    Q.night_logins_by_user,
 ]
 
 
