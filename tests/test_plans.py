@@ -13,6 +13,7 @@ REPORTS = [
     Q.detect_privilege_escalation,
     Q.detect_off_hours_login,
     Q.night_logins_by_user,
+    Q.update_brute_force_counts,
 ]
 
 
