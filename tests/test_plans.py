@@ -46,3 +46,9 @@ def test_filtered_reports_split_lines_as_often_as_parsing(spark, folder, report,
     found = report(spark, folder)
     assert _searches(found, capsys) == _searches(Q.parse_logs(spark, folder), capsys) > 0
     assert found.count() == 1
+
+
+def test_counted_streams_split_lines_as_often_as_parsing(spark, folder, capsys):
+    lines = spark.read.parquet(f"{folder}/log_lines.parquet")
+    counted = SJ.brute_force_count_stream(SJ.ingest_stream(lines, Q.AS_OF))
+    assert _searches(counted, capsys) == _searches(Q.parse_logs(spark, folder), capsys) > 0
