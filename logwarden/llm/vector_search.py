@@ -114,9 +114,10 @@ def nearest_vectors(
                     yield pd.concat(out)
 
     # Blocks of the stated queries go to every lane, blocks of all vectors to one lane each.
+    # They are shuffled there: a broadcast would hold the queries of all lanes in Spark's driver.
     lanes = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = stored.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).join(
-        asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["lane", "width"]
+        asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).hint("merge"), ["lane", "width"]
     ).select("width", "row_nos", "vec_ids", "matrix", "q_rows", "q_ids", "q_matrix")
     found = met.mapInPandas(best, "query_row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
