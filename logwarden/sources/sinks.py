@@ -19,11 +19,11 @@ MODEL_ALERT_SCHEMA = T.StructType([*ALERT_SCHEMA.fields[:5], T.StructField("anom
 
 
 def write_events_json(events: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write events as JSON lines, one object per event, NULL fields as explicit ``null``.
+    """Write events as gzipped JSON lines, one object per event, NULL fields as explicit ``null``.
 
     The default mode replaces an earlier run's output, so a rerun never duplicates.
     """
-    events.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    events.write.mode(mode).option("ignoreNullFields", "false").option("compression", "gzip").json(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

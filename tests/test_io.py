@@ -24,6 +24,7 @@ def test_event_json_round_trip(spark, scratch_dir):
     write_events_json(df, f"{scratch_dir}/events")
     write_events_json(df, f"{scratch_dir}/events")
     back = read_events_json_files(spark, f"{scratch_dir}/events")
+    assert all(file.endswith(".gz") for file in back.inputFiles())
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
