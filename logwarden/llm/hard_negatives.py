@@ -204,11 +204,12 @@ def _met(index: DataFrame, anchors: DataFrame, codebooks: Codebooks, find: Calla
                 block = Block(row, codebooks)
                 yield pd.DataFrame([found for anchor in row.anchors for found in find(block, anchor)], columns=columns)
 
-    # Blocks of anchors go to every lane, each block of the index to one.
+    # Blocks of anchors go to every lane, each block of the index to one.  They are shuffled
+    # there: a broadcast would hold the anchors of all lanes in Spark's driver.
     lanes = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         index.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-        .join(asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["lane", "width"])
+        .join(asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).hint("merge"), ["lane", "width"])
         .drop("lane", "block", "group")
         .mapInPandas(search, schema)
     )

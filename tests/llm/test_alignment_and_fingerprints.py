@@ -120,6 +120,13 @@ def test_cells_come_by_falling_bound():
     assert len({c[1:] for c in cells}) == 6
 
 
+def test_anchors_stay_out_of_the_driver(spark, capsys):
+    rows = [(i, [i / 8, 1.0], i % 3) for i in range(20)]
+    vectors = labelled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long"))
+    hard_negatives(vectors, vectors.filter("vec_id % 5 = 0")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_hard_negatives(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 8))
