@@ -144,9 +144,9 @@ def clean_logs(events: DataFrame) -> DataFrame:
     NULL message are dropped, empty messages stay.
     """
     # A filter is not pushed through a generator.  So the time and the columns that are searched
-    # from the message are computed once a row, not again for each use of them in a later filter;
+    # from the line are computed once a row, not again for each use of them in a later filter;
     # the other columns stand beside them, and filters on them and pruning reach the scan.
-    searched = [c for c in ("ip", "user", "tags") if c in events.columns]
+    searched = [c for c in ("ip", "user", "format", "tags") if c in events.columns]
     once = F.struct(iso_to_timestamp(F.col("timestamp")).alias("timestamp"), *searched)
     others = [c for c in events.columns if c not in ("timestamp", *searched)]
     staged = events.select(*others, F.explode(F.array(once)).alias("_once"))

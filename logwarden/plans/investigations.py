@@ -66,7 +66,7 @@ def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How late each host's lines arrive: exact median and 99th percentile in seconds, and lines from the future."""
-    cleaned = N.clean_logs(PL.normalized_lines(_lines(spark, folder), AS_OF)).filter(F.col("format") != "UNKNOWN")
+    cleaned = _cleaned(spark, folder, ["hostname", "received_at", "timestamp", "format"]).filter(F.col("format") != "UNKNOWN")
     delays = materialize(
         cleaned.select("hostname", (F.unix_micros("received_at") - F.unix_micros("timestamp")).alias("delay")), "arrival-delays"
     )

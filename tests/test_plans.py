@@ -52,3 +52,8 @@ def test_counted_streams_split_lines_as_often_as_parsing(spark, folder, capsys):
     lines = spark.read.parquet(f"{folder}/log_lines.parquet")
     counted = SJ.brute_force_count_stream(SJ.ingest_stream(lines, Q.AS_OF))
     assert _searches(counted, capsys) == _searches(Q.parse_logs(spark, folder), capsys) > 0
+
+
+def test_arrival_delays_split_lines_as_often_as_parsing(spark, folder, capsys):
+    named = Q._cleaned(spark, folder, ["hostname", "format"]).filter("format != 'UNKNOWN'")
+    assert _searches(named, capsys) == _searches(Q.parse_logs(spark, folder), capsys) > 0
