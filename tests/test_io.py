@@ -73,6 +73,7 @@ def test_ingest_from_text_files(spark, scratch_dir):
     lines = read_text_logs(spark, f"{scratch_dir}/auth.log")
     run_ingest(lines, f"{scratch_dir}/events", "2024-02-01T00:00:00Z")
     run_ingest(lines, f"{scratch_dir}/events", "2024-02-01T00:00:00Z")
+    assert all(file.endswith(".gz") for file in spark.read.text(f"{scratch_dir}/events").inputFiles())
     got = spark.read.schema(JSON_EVENT_SCHEMA).json(f"{scratch_dir}/events").collect()
     assert sorted(r["format"] for r in got) == ["AUTH_LOG", "RFC5424", "UNKNOWN"]
     assert len({r["line_id"] for r in got}) == 3
