@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 
 from logwarden import config
 from logwarden.functions import patterns as P
-from logwarden.functions.columns import fold_case, iso_to_timestamp, null_if_empty, split_ws
+from logwarden.functions.columns import fold_case, is_ascii, iso_to_timestamp, null_if_empty, split_ws
 from logwarden.sources.logs import EVENT_COLUMNS
 
 
-def _is_ascii(text: Column) -> Column:
-    return F.length(text) == F.octet_length(text)
-
-
 def ip_of(message: Column) -> Column:
     """Leftmost IPv4-shaped token of a message (octets unchecked), or NULL."""
-    found = F.when(_is_ascii(message), F.regexp_extract(message, P.ASCII.ipv4_token, 0)).otherwise(
+    found = F.when(is_ascii(message), F.regexp_extract(message, P.ASCII.ipv4_token, 0)).otherwise(
         F.regexp_extract(message, P.IPV4_TOKEN, 0)
     )
     return null_if_empty(found)
@@ -36,8 +32,8 @@ def user_of(message: Column, pattern: str = P.USER_AFTER_KEYWORD) -> Column:
     general = F.regexp_extract(message, P.java_case_insensitive(pattern), 1)
     if pattern != P.USER_AFTER_KEYWORD:
         return null_if_empty(general)
-    ascii_only = F.regexp_extract(message, "(?i)" + P.ASCII.user_after_keyword, 1)
-    return null_if_empty(F.when(_is_ascii(message), ascii_only).otherwise(general))
+    ascii_only = F.regexp_extract(message, P.ASCII.user_after_keyword, 1)
+    return null_if_empty(F.when(is_ascii(message), ascii_only).otherwise(general))
 
 
 def tags_of(message: Column, tag_phrases=None, folded: Column | None = None) -> Column:
@@ -70,13 +66,19 @@ def iso_timestamp_text(ts: Column, as_of=None) -> Column:
     clock = config.as_of(as_of)
     parts = split_ws(ts)
     months = F.create_map(*[x for i, m in enumerate(config.MONTHS) for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
-    month = F.coalesce(F.try_element_at(months, F.get(parts, 0)), F.lit("01"))
+
+    def iso(month: Column, day: Column, time: Column) -> Column:
+        number = F.coalesce(F.try_element_at(months, month), F.lit("01"))
+        return F.concat(F.lit(f"{clock.year}-"), number, F.lit("-"), day, F.lit("T"), time, F.lit("Z"))
+
     day = F.get(parts, 1)
-    day = F.when(F.length(day) < 2, F.lpad(day, 2, "0")).otherwise(day)
-    rewritten = F.concat(F.lit(f"{clock.year}-"), month, F.lit("-"), day, F.lit("T"), F.get(parts, 2), F.lit("Z"))
+    rewritten = iso(F.get(parts, 0), F.when(F.length(day) < 2, F.lpad(day, 2, "0")).otherwise(day), F.get(parts, 2))
+    # Nearly all times are padded alike, and their parts stand at fixed places.
+    padded = iso(F.substring(ts, 1, 3), F.replace(F.substring(ts, 5, 2), F.lit(" "), F.lit("0")), F.substring(ts, 8, 8))
     return (
         F.when(ts.isNull() | (ts == F.lit("")), F.lit(clock.iso_text))
         .when(F.contains(ts, F.lit("T")) | F.contains(ts, F.lit("-")), ts)
+        .when(ts.rlike(P.PADDED_SYSLOG_TIME), padded)
         .when(F.size(parts) == 3, rewritten)
         .otherwise(ts)
     )

@@ -8,6 +8,7 @@ import pyref
 import pytest
 from pyspark.sql import functions as F
 
+from logwarden.functions import patterns as P
 from logwarden.operators.normalize import clean_logs, normalize_logs
 from logwarden.operators.parse import decode_priority, parse_auth_log, parse_logs, parse_rfc3164, parse_rfc5424
 from logwarden.plans.pipeline import normalized_lines
@@ -140,6 +141,22 @@ def test_timestamp_rewrite(spark, stamp, iso):
     assert normalized(spark, [f"{stamp} h p: m"])[0]["timestamp"] == iso
 
 
+def test_quick_ascii_searches_find_what_the_general_ones_find(spark):
+    messages = [
+        "1.2.3.4", "x1.2.3.4 5.6.7.8", "1234.1.2.3.4", "1.2.3.4567 9.9.9.9", "v_1.2.3.4, 10.0.0.1:22", "1.2.3 4.5.6.7.8",
+        "for  ann", "before bob", "USER\tcat by dan", "ruby eve", "fuser fay", "bfor gus", "for-user hal", "by", "for",
+    ]
+    found = spark.createDataFrame([(m,) for m in messages], "m string").selectExpr(
+        "m",
+        f"regexp_extract(m, r'{P.IPV4_TOKEN}', 0) AS ip",
+        f"regexp_extract(m, r'{P.ASCII.ipv4_token}', 0) AS quick_ip",
+        f"regexp_extract(m, r'{P.java_case_insensitive(P.USER_AFTER_KEYWORD)}', 1) AS user",
+        f"regexp_extract(m, r'{P.ASCII.user_after_keyword}', 1) AS quick_user",
+    ).collect()
+    assert [(r.quick_ip, r.quick_user) for r in found] == [(r.ip, r.user) for r in found]
+    assert {r.ip for r in found} > {"1.2.3.4", "5.6.7.8", ""}
+
+
 def test_tags_in_fixed_order(spark):
     got = normalized(spark, ["Jan  1 00:00:00 h p: antivirus: session opened by sudo"])[0]
     assert got["tags"] == ["privilege_esc", "login_success", "malware"]
