@@ -57,3 +57,12 @@ def test_counted_streams_split_lines_as_often_as_parsing(spark, folder, capsys):
 def test_arrival_delays_split_lines_as_often_as_parsing(spark, folder, capsys):
     named = Q._cleaned(spark, folder, ["hostname", "format"]).filter("format != 'UNKNOWN'")
     assert _searches(named, capsys) == _searches(Q.parse_logs(spark, folder), capsys) > 0
+
+
+@pytest.mark.parametrize("report", [Q.parse_rfc5424, Q.parse_rfc3164, Q.parse_auth_log], ids=lambda f: f.__name__)
+def test_single_grammars_match_each_line_once(spark, folder, report, capsys):
+    found = report(spark, folder)
+    assert _searches(found, capsys) == _searches(Q.parse_logs(spark, folder), capsys) > 0
+    found.explain()
+    assert "regexp_extract" not in capsys.readouterr().out
+    assert found.count() == (3 if report is Q.parse_rfc3164 else 0)
