@@ -218,35 +218,35 @@ class Forest:
         return cls(feature, threshold, left, right, leaf_path, sample, int(nodes["depth"].max()))
 
     def mean_path(self, x: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(x))
+        values, starts = np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
         total = np.zeros(len(x))
         for t in range(self.feature.shape[0]):
+            # A leaf leads to itself, so all rows take the same number of steps without tests for leaves.
+            leaf, own = self.feature[t] < 0, np.arange(self.feature.shape[1])
+            feature, threshold = np.where(leaf, 0, self.feature[t]), self.threshold[t]
+            following = np.stack([np.where(leaf, own, self.right[t]), np.where(leaf, own, self.left[t])], axis=1).ravel()
             node = np.zeros(len(x), dtype=np.int64)
-            for _ in range(self.max_depth + 1):
-                f = self.feature[t, node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                value = x[rows, np.where(inner, f, 0)]
-                step = np.where(value <= self.threshold[t, node], self.left[t, node], self.right[t, node])
-                node = np.where(inner, step, node)
-            total += self.leaf_path[t, node]
+            for _ in range(self.max_depth):
+                go_left = values.take(starts + feature.take(node)) <= threshold.take(node)
+                node = following.take(2 * node + go_left)
+            total += self.leaf_path[t].take(node)
         return total / self.feature.shape[0]
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
         return -np.power(2.0, -self.mean_path(x) / average_path(self.sample))
 
 
-def raw_score_column(forest: Forest, x: Column) -> Column:
-    """The forest's raw score of a standardised vector column (Arrow-batched)."""
+def raw_score_column(forest: Forest, features: Column, means: list[float], scales: list[float]) -> Column:
+    """The forest's raw score of a feature vector column, standardised with the scaler (Arrow-batched)."""
 
     @F.pandas_udf(T.DoubleType())
     def score(vectors: pd.Series) -> pd.Series:
         if len(vectors) == 0:
             return pd.Series([], dtype=float)
-        return pd.Series(forest.raw_scores(np.stack(vectors.to_numpy()).astype(float)))
+        x = np.stack(vectors.to_numpy()).astype(float)
+        return pd.Series(forest.raw_scores((x - np.array(means)) / np.array(scales)))
 
-    return score(x)
+    return score(features)
 
 
 @dataclass
@@ -260,7 +260,7 @@ class AnomalyModel:
     params: dict
 
     def raw(self, features: Column) -> Column:
-        return raw_score_column(self.forest, standardized(features, self.means, self.scales))
+        return raw_score_column(self.forest, features, self.means, self.scales)
 
     training_raw: DataFrame | None = None
 
@@ -274,10 +274,11 @@ class AnomalyModel:
     def score(self, df: DataFrame, features_col: str = "features") -> DataFrame:
         """Add ``anomaly_score`` (raw minus offset, rounded half-up) and ``is_anomaly``."""
         diff = self.raw(F.col(features_col)) - F.lit(self.params["offset"])
-        staged = df.withColumn("_d", diff)
+        # A filter on the verdict is not pushed through a generator, so the forest scores each row once.
+        staged = df.withColumn("_diff", diff).select("*", F.explode(F.array("_diff")).alias("_d"))
         return staged.withColumns(
             {"anomaly_score": round_half_up(F.col("_d")), "is_anomaly": F.col("_d") < F.lit(0.0)}
-        ).drop("_d")
+        ).drop("_diff", "_d")
 
 
 def fit_isolation_forest(
@@ -321,7 +322,7 @@ def fit_isolation_forest(
     numbers = df.sparkSession.range(trees).select(F.col("id").cast("int").alias("tree_id"))
     nodes = numbers.groupBy("tree_id").applyInPandas(grow_sampled, NODE_SCHEMA).toPandas()
     forest = Forest.from_nodes(nodes, psi)
-    raw = raw_score_column(forest, x)
+    raw = raw_score_column(forest, F.col(features_col), means, scales)
     # One scoring pass over the training rows serves the offset and their scores.
     scored = df.select(F.col(id_col), raw.alias("_raw"))
     if materialize_scores:

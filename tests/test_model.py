@@ -89,3 +89,14 @@ def test_percentile_equals_numpy(spark):
     table = spark.createDataFrame([(v,) for v in values], "v double")
     for share in (0.0, 0.05, 0.5, 1.0):
         assert M.exact_percentile(table, "v", share) == pytest.approx(np.percentile(values, 100 * share), abs=1e-12)
+
+
+def test_filtered_verdicts_score_each_row_once(spark, capsys):
+    df = training_rows(spark, n=300, outliers=3)
+    model = M.fit_isolation_forest(df, trees=5)
+    flagged = model.score(df).filter("is_anomaly AND anomaly_score < 0")
+    capsys.readouterr()
+    flagged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython [score(") == 1
+    assert flagged.count() > 0
