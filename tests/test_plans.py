@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -66,3 +67,10 @@ def test_single_grammars_match_each_line_once(spark, folder, report, capsys):
     found.explain()
     assert "regexp_extract" not in capsys.readouterr().out
     assert found.count() == (3 if report is Q.parse_rfc3164 else 0)
+
+
+def test_fields_are_taken_by_group_number(spark, folder):
+    # Groups with names cost a copy of all names for every line.
+    names = r"\(\?<[a-z]|\$\{[a-z]"
+    for report in (Q.parse_logs, Q.parse_rfc5424, Q.parse_rfc3164, Q.parse_auth_log):
+        assert not re.search(names, report(spark, folder)._jdf.queryExecution().analyzed().toString())
