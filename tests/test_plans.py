@@ -70,7 +70,7 @@ def test_single_grammars_match_each_line_once(spark, folder, report, capsys):
 
 
 def test_fields_are_taken_by_group_number(spark, folder):
-    # Groups with names cost a copy of all names for every line.
+    # Groups with names would be looked up again for every line.
     names = r"\(\?<[a-z]|\$\{[a-z]"
     for report in (Q.parse_logs, Q.parse_rfc5424, Q.parse_rfc3164, Q.parse_auth_log):
         assert not re.search(names, report(spark, folder)._jdf.queryExecution().analyzed().toString())
