@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden import config
 from logwarden.functions import patterns as P
-from logwarden.functions.columns import fold_case, is_ascii, iso_to_timestamp, null_if_empty, split_ws
+from logwarden.functions.columns import chosen, fold_case, is_ascii, iso_to_timestamp, null_if_empty, split_ws
 from logwarden.sources.logs import EVENT_COLUMNS
 
 
@@ -50,8 +51,8 @@ def tags_of(message: Column, tag_phrases=None, folded: Column | None = None) ->
         for phrase in phrases:
             test = F.contains(folded, F.lit(phrase.lower()))
             found = test if found is None else found | test
-        hits.append(F.when(found, F.lit(tag)))
-    return F.array_compact(F.array(*hits))
+        hits.append((found, F.lit(tag)))
+    return chosen(hits, T.StringType())
 
 
 def iso_timestamp_text(ts: Column, as_of=None) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logwarden.functions.columns import chosen
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -80,7 +82,7 @@ def hits_column(rules: list[Rule] | None = None) -> Column:
     """Array of hit structs, in rule order; empty when nothing fires."""
     rules = rules or DEFAULT_RULES
     hits = [
-        F.when(
+        (
             rule_fires(r),
             F.struct(
                 F.lit(r.rule_id).alias("rule_id"),
@@ -91,7 +93,7 @@ def hits_column(rules: list[Rule] | None = None) -> Column:
         )
         for r in rules
     ]
-    return F.array_compact(F.array(*hits)).cast(T.ArrayType(HIT_TYPE))
+    return chosen(hits, HIT_TYPE)
 
 
 def apply_rules(events: DataFrame, rules: list[Rule] | None = None, out: str = "sigma_alerts") -> DataFrame:

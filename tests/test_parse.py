@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden.functions import patterns as P
-from logwarden.operators.normalize import clean_logs, normalize_logs
+from logwarden.operators.normalize import clean_logs, normalize_logs, tags_of
 from logwarden.operators.parse import decode_priority, parse_auth_log, parse_logs, parse_rfc3164, parse_rfc5424
 from logwarden.plans.pipeline import normalized_lines
 from logwarden.sources.logs import read_log_lines
@@ -228,3 +228,17 @@ def test_non_ascii_structure_follows_unicode_classes(spark):
     for value, row in zip(values, got):
         expected = pyref.normalize(pyref.parse(value, "2024-02-01T00:00:00"))
         assert {k: row[k] for k in expected} == expected
+
+
+def test_each_line_is_matched_once(spark):
+    lines = spark.createDataFrame([(1, "<86>Jan  8 01:00:00 web sshd[7]: Failed password for root from 10.0.0.1")], "line_id long, value string")
+    plan = parse_logs(lines, "2024-02-01T00:00:00Z")._jdf.queryExecution().optimizedPlan().toString()
+    # Once by the classes for plain text and once by those for any text; a line takes one of them.
+    assert plan.count("regexp_replace(") == 2
+
+
+def test_tags_are_compiled_with_the_row(spark):
+    tagged = spark.createDataFrame([("sudo: session opened",), ("nothing",), (None,)], "message string").select(tags_of(F.col("message")).alias("tags"))
+    assert [r.tags for r in tagged.collect()] == [["privilege_esc", "login_success"], [], []]
+    # Functions on elements are not compiled.
+    assert "lambda" not in tagged._jdf.queryExecution().optimizedPlan().toString()
