@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logwarden.operators.windows import approx_window_distinct_users, window_features
 from logwarden.plans.pipeline import clean_events
+from logwarden.session import staged_tables
 
 EPOCH = dt.datetime(2024, 1, 8, tzinfo=dt.timezone.utc)
 SCHEMA = "line_id long, ip string, user string, severity int, timestamp timestamp"
@@ -98,3 +99,13 @@ def test_approximate_distinct_users_within_error(spark, data_dir):
         if d >= 20:
             rel.append(abs(e - d) / d)
     assert not rel or sum(rel) / len(rel) <= 0.05
+
+
+def test_distinct_users_need_no_staged_table(spark):
+    rows = [(1, "10.0.0.1", "a", 6, 3599), (2, "10.0.0.1", "b", 6, 3600), (3, "10.0.0.1", "a", 6, 3899), (4, "10.0.0.1", None, 6, 3901), (5, None, "a", 6, 3601)]
+    events = spark.createDataFrame(rows, "line_id long, ip string, user string, severity int, second long")
+    staged = len(staged_tables())
+    found = window_features(events.withColumn("timestamp", F.timestamp_seconds("second"))).orderBy("line_id").collect()
+    assert len(staged_tables()) == staged
+    # The frames of the second hour reach back into the first.
+    assert [(r.attempts_5min, r.distinct_users_5min) for r in found] == [(1, 1), (2, 2), (3, 2), (2, 1), (1, 1)]
